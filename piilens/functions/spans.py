@@ -23,27 +23,23 @@ SPAN_TYPE = T.ArrayType(
 )
 
 
-def _sum(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0), lambda acc, x: acc + x)
-
-
 def match_spans(text: Column, pattern: str) -> Column:
     """``array<struct<start, end, text>>`` of the matches of ``pattern`` in ``text``.
 
     Offsets are 0-based code points, end exclusive; a null text gives null.
-    The cost grows with the square of the number of matches in one text, not
-    with the text's length, and matches of personal data are sparse.
+    Each regex runs once per text: one fold walks the gaps and matches in
+    order, carrying the running offset.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    gap_lengths = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-    match_lengths = F.transform(matches, lambda m: F.length(m))
-
-    def span(m: Column, i: Column) -> Column:
-        start = _sum(F.slice(gap_lengths, 1, i + 1)) + _sum(F.slice(match_lengths, 1, i))
-        return F.struct(
-            start.cast("int").alias("start"),
-            (start + F.length(m)).cast("int").alias("end"),
-            m.alias("text"),
-        )
-
-    return F.transform(matches, span)
+    gaps = F.split(text, pattern, -1)
+    pairs = F.arrays_zip(gaps.alias("g"), matches.alias("m"))
+    start = F.struct(F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("spans"))
+
+    def step(acc: Column, x: Column) -> Column:
+        begin = acc["pos"] + F.length(x["g"])
+        end = begin + F.coalesce(F.length(x["m"]), F.lit(0))
+        span = F.struct(begin.cast("int").alias("start"), end.cast("int").alias("end"), x["m"].alias("text"))
+        spans = F.when(x["m"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span)))
+        return F.struct(end.alias("pos"), spans.alias("spans"))
+
+    return F.aggregate(pairs, start, step, lambda acc: acc["spans"])

@@ -222,3 +222,262 @@ def entity_aggregates_report(spark: SparkSession, folder: str) -> DataFrame:
     mount_crm(spark, folder)
     cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
     return aggregate_report(entity_aggregates(P.score_cells(cells, full_recognizers(spark))))
+
+
+# ---------------------------------------------------------------------------
+# One detector over every cell of the CRM tables.
+
+
+def _match_job(spark: SparkSession, folder: str, recognizer: D.PatternRecognizer) -> DataFrame:
+    from piilens.plans.matches import match_report
+
+    return match_report(unpivot_strings(spark, folder), recognizer)
+
+
+def detect_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Email addresses in every CRM string column, per distinct match."""
+    return _match_job(spark, folder, D.EMAIL)
+
+
+def detect_phone(spark: SparkSession, folder: str) -> DataFrame:
+    """Telephone numbers in every CRM string column, per distinct match."""
+    return _match_job(spark, folder, D.PHONE)
+
+
+def detect_credit_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Card numbers passing the Luhn check in every CRM string column."""
+    return _match_job(spark, folder, D.CREDIT_CARD)
+
+
+def detect_ip(spark: SparkSession, folder: str) -> DataFrame:
+    """IPv4 and IPv6 addresses in every CRM string column."""
+    return _match_job(spark, folder, D.IP_ADDRESS)
+
+
+def detect_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Web addresses in every CRM string column."""
+    return _match_job(spark, folder, D.URL)
+
+
+def detect_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Existing calendar dates written as text in every CRM string column."""
+    return _match_job(spark, folder, D.DATE_TIME)
+
+
+def detect_crypto(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallet addresses with a valid Base58Check checksum in every CRM string column."""
+    return _match_job(spark, folder, D.CRYPTO)
+
+
+def detect_medical_license(spark: SparkSession, folder: str) -> DataFrame:
+    """Prescriber licence numbers with a valid check digit in every CRM string column."""
+    return _match_job(spark, folder, D.MEDICAL_LICENSE)
+
+
+def deny_list_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Deny terms found in every CRM string column, per entity type and term."""
+    from piilens.plans.matches import deny_list_report
+
+    cells = unpivot_strings(spark, folder)
+    return deny_list_report(cells, P.deny_list(config_table(spark, "deny_terms")))
+
+
+# ---------------------------------------------------------------------------
+# Custom rules.
+
+
+def _rules(spark: SparkSession) -> DataFrame:
+    return config_table(spark, "detection_rules")
+
+
+def rule_definition_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which custom rules have a usable pattern; the others are quarantined."""
+    from piilens.operators.rules import definition_check
+
+    mount_crm(spark, folder)
+    return definition_check(_rules(spark))
+
+
+def rule_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid rule against its own examples, searched and as full matches."""
+    from piilens.operators import rules as R
+
+    mount_crm(spark, folder)
+    return R.rule_examples(_rules(spark))
+
+
+def rule_scan(spark: SparkSession, folder: str, mode: str = "search") -> DataFrame:
+    """How often each enabled, valid rule fires per CRM column."""
+    from piilens.operators import rules as R
+
+    cells = unpivot_strings(spark, folder)
+    return R.rule_scan(cells, R.enabled_valid_rules(_rules(spark)), mode)
+
+
+# The two rules of the brand and category scans, as given.
+BRAND_NAME_RULE = ("BRAND_NAME", r"(\b[A-Z]+[A-Za-z\s]+\b)")
+CATEGORY_CODE_RULE = ("CATEGORY_CODE", r"\b\d{3}\b")
+
+
+def rule_brand_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose values hold a run of words starting with a capital letter."""
+    from piilens.operators import rules as R
+
+    return R.rule_scan(unpivot_strings(spark, folder), [BRAND_NAME_RULE])
+
+
+def rule_category_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose values hold a free-standing three-digit code."""
+    from piilens.operators import rules as R
+
+    return R.rule_scan(unpivot_strings(spark, folder), [CATEGORY_CODE_RULE])
+
+
+# ---------------------------------------------------------------------------
+# Named entities.
+
+
+def _tagger_output(spark: SparkSession, folder: str) -> DataFrame:
+    mount_crm(spark, folder)
+    return config_table(spark, "tagger_output")
+
+
+def ner_label_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Model spans kept per requested entity whose label group holds their raw label."""
+    spans = _tagger_output(spark, folder)
+    return ner.label_groups(spans).select("ticket_id", "span_no", "entity", "label")
+
+
+def ner_label_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Model spans with raw labels renamed to report entity types."""
+    spans = _tagger_output(spark, folder)
+    return spans.select("ticket_id", "span_no", "label", ner.label_to_entity(F.col("label")).alias("entity_type"))
+
+
+def _normalized(spark: SparkSession, folder: str, entities=None) -> DataFrame:
+    spans = _tagger_output(spark, folder)
+    return ner.normalize_spans(spans, entities)
+
+
+def ner_span_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Model spans typed, grouped and rounded, ready for scoring."""
+    return _normalized(spark, folder).select("ticket_id", "span_no", "entity_type", "start_pos", "end_pos", "score")
+
+
+def ner_select_entities(spark: SparkSession, folder: str, entities=("PERSON",)) -> DataFrame:
+    """Normalised model spans of the requested entity types only."""
+    return _normalized(spark, folder, list(entities) if entities else None).select(
+        "ticket_id", "span_no", "entity_type", "start_pos", "end_pos", "score"
+    )
+
+
+def ner_explain(spark: SparkSession, folder: str, recognizer: str = "ModelRecognizer") -> DataFrame:
+    """Normalised model spans with the recognizer's explanation attached."""
+    df = ner.explain(_normalized(spark, folder), recognizer)
+    return df.select("ticket_id", "span_no", "entity_type", "start_pos", "end_pos", "score", "explanation")
+
+
+def _tickets(spark: SparkSession, folder: str) -> DataFrame:
+    mount_crm(spark, folder)
+    return crm_table(spark, "service_tickets")
+
+
+def ner_gazetteer_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw labelled spans of the built-in name-list tagger over ticket bodies."""
+    from piilens.plans.spans import raw_spans
+
+    tickets = _tickets(spark, folder)
+    factory = ner.name_list_factory(config_table(spark, "ner_terms"))
+    return raw_spans(tickets, ["ticket_id"], "body", factory)
+
+
+def ner_fixed_score(spark: SparkSession, folder: str) -> DataFrame:
+    """People and places in ticket bodies, every span scoring 0.85."""
+    from piilens.plans.spans import fixed_score_spans
+
+    tickets = _tickets(spark, folder)
+    factory = ner.name_list_factory(config_table(spark, "ner_terms"))
+    return fixed_score_spans(tickets, ["ticket_id"], "body", factory)
+
+
+def detect_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed, scored span of the full detector set in ticket bodies, with offsets."""
+    from piilens.plans.spans import detector_spans
+
+    tickets = _tickets(spark, folder)
+    recs = full_recognizers(spark, enabled=[n for n in P.DETECTOR_NAMES if n != "ner_fixed_score"])
+    factory = ner.name_list_factory(config_table(spark, "ner_terms"))
+    return detector_spans(tickets, ["ticket_id"], "body", recs, factory)
+
+
+def ner_by_language(spark: SparkSession, folder: str, languages=None) -> DataFrame:
+    """Each ticket tagged with its language's name list; tickets without one are marked."""
+    from piilens.plans.spans import spans_by_language
+
+    tickets = _tickets(spark, folder)
+    factory = ner.language_factory(config_table(spark, "ner_terms"), languages)
+    return spans_by_language(tickets, "ticket_id", "body", "lang", factory)
+
+
+def ner_unsupported_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per language that no name list covers."""
+    from piilens.plans.spans import languages_without_tagger
+
+    return languages_without_tagger(ner_by_language(spark, folder))
+
+
+def ner_profile_from_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the ticket body column from an external model's stored spans."""
+    from piilens.plans.from_spans import profile_from_spans
+
+    tickets = _tickets(spark, folder)
+    spans = ner.normalize_spans(config_table(spark, "tagger_output"))
+    return profile_from_spans(tickets, spans, ("local", CRM_SCHEMA, "service_tickets", "body"), "ticket_id")
+
+
+def ner_tagger_inference(spark: SparkSession, folder: str, factory=None) -> DataFrame:
+    """A tagger over ticket bodies in parallel, loaded once per worker: spans with offsets and confidence."""
+    from piilens.plans.spans import raw_spans, span_text
+
+    tickets = _tickets(spark, folder)
+    factory = factory or ner.name_list_factory(config_table(spark, "ner_terms"))
+    spans = raw_spans(tickets, ["ticket_id", "body"], "body", factory)
+    return spans.select(
+        "ticket_id", "label", "start", "end", "score", span_text(F.col("body"), F.col("start"), F.col("end")).alias("text")
+    )
+
+
+def ner_model_profile(spark: SparkSession, folder: str, factory=None) -> DataFrame:
+    """Profile of sampled CRM cells with a tagger (a model) as the only detector."""
+    mount_crm(spark, folder)
+    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    factory = factory or ner.name_list_factory(config_table(spark, "ner_terms"))
+    return sort_summary(summary(P.tagger_profile_aggregates(cells, factory)))
+
+
+# ---------------------------------------------------------------------------
+# Failure isolation and user detectors.
+
+
+def isolate_errors(spark: SparkSession, folder: str, factory=None, max_chars: int = 20_000) -> DataFrame:
+    """Tag sampled CRM cells and count per column the cells whose analysis failed.
+
+    The default model accepts texts of at most ``max_chars`` characters, as
+    models with a fixed input size do; a longer text fails on its own, gets
+    no detections and is counted, while the scan goes on.
+    """
+    from piilens.plans.failures import LengthLimitedFactory, failures_per_column
+
+    mount_crm(spark, folder)
+    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    factory = factory or LengthLimitedFactory(ner.name_list_factory(config_table(spark, "ner_terms")), max_chars)
+    return failures_per_column(cells, factory)
+
+
+def custom_recognizer(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of sampled CRM cells with a user's identity-card detector beside the built-in ones."""
+    from piilens.plans.custom import identity_card_recognizer
+
+    mount_crm(spark, folder)
+    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    return P.profile(cells, full_recognizers(spark, extra=[identity_card_recognizer()]))

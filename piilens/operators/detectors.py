@@ -276,20 +276,20 @@ class DenyListRecognizer(Recognizer):
         )
         return F.filter(counts, lambda c: c["occurrences"] > 0)
 
+    def _typed_spans(self, text: Column, entity_type: str, term: str) -> Column:
+        return F.transform(
+            match_spans(text, self.term_pattern(term)),
+            lambda s: F.struct(
+                F.lit(entity_type).alias("entity_type"),
+                s["start"].alias("start"),
+                s["end"].alias("end"),
+                score_lit(self.score).alias("score"),
+                s["text"].alias("text"),
+            ),
+        )
+
     def spans(self, text: Column) -> Column:
-        parts = [
-            F.transform(
-                match_spans(text, self.term_pattern(t)),
-                lambda s, et=et: F.struct(
-                    F.lit(et).alias("entity_type"),
-                    s["start"].alias("start"),
-                    s["end"].alias("end"),
-                    score_lit(self.score).alias("score"),
-                    s["text"].alias("text"),
-                ),
-            )
-            for et, t in self.terms
-        ]
+        parts = [self._typed_spans(text, et, t) for et, t in self.terms]
         return F.concat(*parts) if parts else F.array().cast(ENTITY_SPAN_TYPE)
 
 

@@ -25,7 +25,8 @@ SUMMARY_SCHEMA = T.StructType(
 
 def detections(cells: DataFrame, results: str = "results") -> DataFrame:
     """One row per cell and entity type found: ``KEY, string_value, entity_type, score``."""
-    return cells.select(*KEY, "string_value", F.inline(F.col(results)))
+    found = cells.select(*KEY, "string_value", F.inline_outer(F.col(results)))
+    return found.where(F.col("entity_type").isNotNull())
 
 
 def entity_aggregates(cells: DataFrame, results: str = "results", weight: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def entity_aggregates(cells: DataFrame, results: str = "results", weight: str |
     w = F.col(weight) if weight else F.lit(1).cast("long")
     counter = F.array(F.struct(F.lit(None).cast("string").alias("entity_type"), F.lit(None).cast(SCORE_TYPE).alias("score")))
     exploded = cells.where(F.col("string_value").isNotNull()).select(
-        *KEY, w.alias("_w"), F.inline(F.concat(F.col(results), counter))
+        *KEY, w.alias("_w"), F.inline_outer(F.concat(F.col(results), counter))
     )
     agg = exploded.groupBy(*KEY, "entity_type").agg(
         F.sum("_w").alias("value_count"),

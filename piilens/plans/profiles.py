@@ -22,7 +22,7 @@ from piilens.operators.scoring import (
     sort_summary,
     summary,
 )
-from piilens.session import collect_bounded
+from piilens.session import collect_bounded, scratch_path
 from piilens.sources.cells import KEY, context_text, sample_cells, unpivot_strings
 
 # Names of the detectors of the full set, in the order reports list them.
@@ -139,11 +139,20 @@ def review(
 
 
 def save_summary(df: DataFrame, table: str) -> DataFrame:
-    """Writes a summary as a catalog table, replacing the previous one, and reads it back sorted."""
+    """Writes a summary as a catalog table, replacing the previous one, and reads it back sorted.
+
+    With a persistent catalog the table is a managed table that Spark itself
+    replaces. An in-memory catalog forgets its tables when the session ends,
+    so there each write goes to a fresh folder under the shared checkpoint
+    folder and the table is repointed to it; no earlier folder is touched.
+    """
     spark = df.sparkSession
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.rsplit('.', 1)[0]}`")
-    df.write.mode("overwrite").saveAsTable(table)
+    writer = df.write.mode("overwrite")
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+        writer = writer.option("path", scratch_path(spark, "table-" + table.replace(".", "-")))
+    writer.saveAsTable(table)
     return sort_summary(spark.table(table))
 
 
