@@ -139,7 +139,7 @@ PHONE_PATTERN = (
 
 CARD_PATTERN = (
     r"(?<![" + WORD + r"])"
-    r"(?:\d++(?: \d++)*+|\d++(?:-\d++)++)"
+    r"(?:\d++(?:-\d++)++|\d++(?: \d++)*+)"
     r"(?![" + WORD + r"])"
 )
 

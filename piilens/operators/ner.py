@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piilens.operators.detectors import SCORE_TYPE
-from piilens.session import collect_bounded
+from piilens.session import collect_bounded, ship_package
 
 # Entity types the model-based reports support.
 SUPPORTED_ENTITIES = ("LOCATION", "PERSON", "ORGANIZATION")
@@ -281,6 +281,11 @@ def tagger_udf(factory, with_language: bool = False):
 
     Null and blank texts give no spans and are not passed to the tagger.
     """
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
 
     if with_language:
 

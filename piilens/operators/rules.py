@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piilens.session import collect_bounded
+from piilens.session import collect_bounded, ship_package
 from piilens.sources.cells import KEY
 
 MODES = ("search", "full")
@@ -52,12 +52,14 @@ def _check_definitions(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 def definition_check(rules: DataFrame) -> DataFrame:
     """``rule_name, enabled, valid, error``: whether each definition is a usable pattern."""
+    ship_package(rules.sparkSession)
     checked = rules.withColumn("_check", _check_definitions(F.col("definition")))
     return checked.select("rule_name", "enabled", F.col("_check.valid").alias("valid"), F.col("_check.error").alias("error"))
 
 
 def valid_rules(rules: DataFrame) -> DataFrame:
     """Rules with a usable definition; the others are quarantined."""
+    ship_package(rules.sparkSession)
     checked = rules.withColumn("_check", _check_definitions(F.col("definition")))
     return checked.where(F.col("_check.valid")).drop("_check")
 

@@ -53,3 +53,30 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what} has more than {limit} rows; it is read on the driver as configuration")
     return rows
+
+
+SHIPPED_CONF = "piilens.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every Python worker, once per session.
+
+    Python UDFs of this package are pickled by reference, so workers must be
+    able to import it; the package is zipped on the driver and handed to
+    ``addPyFile``, which distributes it with the job's other files.
+    """
+    if spark.conf.get(SHIPPED_CONF, "") == "1":
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="piilens-package-"), "piilens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("piilens", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(SHIPPED_CONF, "1")
