@@ -164,14 +164,15 @@ def pii_profile_full_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Profile over every row of the CRM tables, kept as a table."""
     mount_crm(spark, folder)
     cells = C.unpivot_strings(spark, CRM_PATTERN)
-    return P.save_summary(P.profile(cells, full_recognizers(spark)), report_table("pii_profile_full_scan"))
+    report = P.profile(cells, full_recognizers(spark), distinct=True)
+    return P.save_summary(report, report_table("pii_profile_full_scan"))
 
 
 def ner_profile_full_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Name-list profile over every row of the CRM tables."""
     mount_crm(spark, folder)
     cells = C.unpivot_strings(spark, CRM_PATTERN)
-    return P.profile(cells, [P.scored_names(config_table(spark, "ner_terms"))], threshold=None)
+    return P.profile(cells, [P.scored_names(config_table(spark, "ner_terms"))], threshold=None, distinct=True)
 
 
 def pii_profile_value_only(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piilens.functions import checks
-from piilens.functions.spans import match_spans
+from piilens.functions.spans import SPAN_TYPE, match_spans
+
+
+def match_spans_type():
+    return SPAN_TYPE
 
 SCORE_TYPE = T.DecimalType(3, 2)
 ENTITY_SPAN_TYPE = T.ArrayType(
@@ -85,21 +89,29 @@ class PatternRecognizer(Recognizer):
     score: str
     pattern: str
     validator: Callable[[Column], Column] | None = field(default=None, compare=False)
+    guard: str | None = None  # a substring every match contains, tested before the regex
 
     @property
     def entity_types(self) -> tuple[str, ...]:
         return (self.entity_type,)
 
+    def _guarded(self, text: Column, value: Column, otherwise: Column) -> Column:
+        if self.guard is None:
+            return value
+        return F.when(F.instr(text, self.guard) > 0, value).otherwise(otherwise)
+
     def matches(self, text: Column) -> Column:
         """Valid matches, left to right, as written."""
         found = F.regexp_extract_all(text, F.lit(self.pattern), 0)
-        return found if self.validator is None else F.filter(found, self.validator)
+        found = found if self.validator is None else F.filter(found, self.validator)
+        return self._guarded(text, found, F.when(text.isNotNull(), F.array().cast("array<string>")))
 
     def present(self, text: Column) -> Column:
         if self.validator is None:
-            return F.coalesce(text.rlike(self.pattern), F.lit(False))
-        found = F.regexp_extract_all(text, F.lit(self.pattern), 0)
-        return F.coalesce(F.exists(found, self.validator), F.lit(False))
+            found = F.coalesce(text.rlike(self.pattern), F.lit(False))
+        else:
+            found = F.coalesce(F.exists(F.regexp_extract_all(text, F.lit(self.pattern), 0), self.validator), F.lit(False))
+        return self._guarded(text, found, F.lit(False))
 
     def entries(self, text: Column) -> list[Entry]:
         return [Entry(self.entity_type, score_lit(self.score), self.present(text))]
@@ -108,6 +120,7 @@ class PatternRecognizer(Recognizer):
         found = match_spans(text, self.pattern)
         if self.validator is not None:
             found = F.filter(found, lambda s: self.validator(s["text"]))
+        found = self._guarded(text, found, F.when(text.isNotNull(), F.array().cast(match_spans_type())))
         return F.transform(
             found,
             lambda s: F.struct(
@@ -197,11 +210,11 @@ def _card_ok(m: Column) -> Column:
     return F.length(checks.digits_only(m)).between(13, 19) & checks.luhn(m)
 
 
-EMAIL = PatternRecognizer("detect_email", "EMAIL_ADDRESS", "1.00", EMAIL_PATTERN)
+EMAIL = PatternRecognizer("detect_email", "EMAIL_ADDRESS", "1.00", EMAIL_PATTERN, guard="@")
 PHONE = PatternRecognizer("detect_phone", "PHONE_NUMBER", "0.40", PHONE_PATTERN, _phone_ok)
 CREDIT_CARD = PatternRecognizer("detect_credit_card", "CREDIT_CARD", "1.00", CARD_PATTERN, _card_ok)
 IP_ADDRESS = PatternRecognizer("detect_ip", "IP_ADDRESS", "0.60", IP_PATTERN)
-URL = PatternRecognizer("detect_url", "URL", "0.60", URL_PATTERN)
+URL = PatternRecognizer("detect_url", "URL", "0.60", URL_PATTERN, guard="://")
 DATE_TIME = PatternRecognizer("detect_date", "DATE_TIME", "0.60", DATE_PATTERN, checks.valid_date_text)
 CRYPTO = PatternRecognizer("detect_crypto", "CRYPTO", "1.00", CRYPTO_PATTERN, checks.base58check)
 MEDICAL_LICENSE = PatternRecognizer(

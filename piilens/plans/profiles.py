@@ -110,13 +110,31 @@ def cells_for(
     return sample_cells(spark, pattern, sample_size, tables)
 
 
+def distinct_cells(cells: DataFrame) -> DataFrame:
+    """Each column's distinct non-null values with their counts as weight ``w``.
+
+    Partial aggregation merges repeats inside each task before the shuffle, so
+    a value filling a third of a table costs one row per task.
+    """
+    return (
+        cells.where(F.col("string_value").isNotNull())
+        .groupBy(*KEY, "string_value")
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+
+
 def profile_aggregates(
     cells: DataFrame,
     recognizers: Sequence[D.Recognizer],
     threshold: str | None = "0.1",
     boost: str | None = None,
     text_mode: str = "context",
+    distinct: bool = False,
 ) -> DataFrame:
+    """Per column and type aggregates; ``distinct`` detects each distinct value once, weighted."""
+    if distinct:
+        scored = score_cells(distinct_cells(cells), recognizers, threshold, boost, text_mode)
+        return entity_aggregates(scored, weight="w")
     return entity_aggregates(score_cells(cells, recognizers, threshold, boost, text_mode))
 
 
