@@ -16,6 +16,7 @@ from piilens.operators import ner
 from piilens.operators.scoring import aggregate_report, detections, entity_aggregates, sort_summary, summary
 from piilens.plans import profiles as P
 from piilens.sources import cells as C
+from piilens.session import spread
 from piilens.sources.catalog import mount_folder, resolve_tables, string_column_inventory as inventory
 
 CATALOG = "local"
@@ -182,13 +183,11 @@ def pii_profile_value_only(spark: SparkSession, folder: str) -> DataFrame:
     return P.profile(cells, full_recognizers(spark), text_mode="value")
 
 
-def pii_profile_custom_set(
-    spark: SparkSession, folder: str, enabled=("detect_email", "detect_phone", "deny_list_scan", "ner_fixed_score")
-) -> DataFrame:
-    """Profile with a chosen set of detectors switched on."""
+def pii_profile_custom_set(spark: SparkSession, folder: str, enabled=None) -> DataFrame:
+    """Profile with a chosen set of detectors switched on (all by default; an empty set gives no rows)."""
     mount_crm(spark, folder)
     cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
-    return P.profile(cells, full_recognizers(spark, enabled=list(enabled)))
+    return P.profile(cells, full_recognizers(spark, enabled=None if enabled is None else list(enabled)))
 
 
 def pii_profile_context_boost(spark: SparkSession, folder: str, boost: str | None = "0.35") -> DataFrame:
@@ -380,7 +379,7 @@ def ner_explain(spark: SparkSession, folder: str, recognizer: str = "ModelRecogn
 
 def _tickets(spark: SparkSession, folder: str) -> DataFrame:
     mount_crm(spark, folder)
-    return crm_table(spark, "service_tickets")
+    return spread(crm_table(spark, "service_tickets"))
 
 
 def ner_gazetteer_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,7 +141,9 @@ def java_quote(term: str) -> str:
 # ---------------------------------------------------------------------------
 # Built-in pattern recognizers.
 
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# The local part is possessive: '@' is not in its class, so giving characters
+# back could never let the '@' match elsewhere, and it avoids backtracking.
+EMAIL_PATTERN = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 PHONE_PATTERN = (
     r"(?<![" + WORD + r"+\-])"
@@ -180,9 +182,11 @@ def _ipv6_pattern() -> str:
     return r"(?:" + "|".join(forms) + r")"
 
 
+# Each alternative first looks ahead for the separator it needs, so that the
+# many positions that cannot start an address are rejected in one step.
 IP_PATTERN = (
-    r"(?<![" + WORD + r":])" + _ipv6_pattern() + r"(?![" + WORD + r":]|\.\d)"
-    r"|(?<![" + WORD + r"]|\d\.)" + _IPV4 + r"(?![" + WORD + r"]|\.\d)"
+    r"(?=[0-9A-Fa-f]{0,4}:)(?<![" + WORD + r":])" + _ipv6_pattern() + r"(?![" + WORD + r":]|\.\d)"
+    r"|(?=\d{1,3}\.\d)(?<![" + WORD + r"]|\d\.)" + _IPV4 + r"(?![" + WORD + r"]|\.\d)"
 )
 
 URL_PATTERN = (
@@ -302,7 +306,11 @@ class DenyListRecognizer(Recognizer):
         )
 
     def spans(self, text: Column) -> Column:
-        parts = [self._typed_spans(text, et, t) for et, t in self.terms]
+        parts = []
+        for et in self.entity_types:
+            typed = [self._typed_spans(text, et, t) for e, t in self.terms if e == et]
+            gate = F.coalesce(text.rlike(self.type_pattern(et)), F.lit(False))
+            parts.append(F.when(gate, F.concat(*typed)).otherwise(F.array().cast(ENTITY_SPAN_TYPE)))
         return F.concat(*parts) if parts else F.array().cast(ENTITY_SPAN_TYPE)
 
 

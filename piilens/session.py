@@ -80,3 +80,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("piilens", os.path.relpath(full, package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(SHIPPED_CONF, "1")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    Detection is CPU-bound per row, so a small table read as one split would
+    run on one core. Large inputs already have many splits and are returned
+    unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piilens.session import materialize
+from piilens.session import materialize, spread
 from piilens.sources.catalog import TableRef, quote, read_table, resolve_tables, string_columns
 
 KEY = ["table_catalog", "table_schema", "table_name", "column_name"]
@@ -85,6 +85,8 @@ def table_cells(spark: SparkSession, ref: TableRef, sample_size: int | None) ->
         return None
     if sample_size is not None:
         df = sample_rows(df, sample_size)
+    else:
+        df = spread(df.select(*cols))
     return melt_strings(df, ref)
 
 
