@@ -138,6 +138,43 @@ def java_quote(term: str) -> str:
     return "".join("\\" + ch if (ch.isascii() and not ch.isalnum() and ch != " ") else ch for ch in term)
 
 
+def trie_alternation(terms: Sequence[str]) -> str:
+    """An alternation of ``terms`` shaped as a prefix tree, for presence tests.
+
+    The regex engine then compares one character per tree level instead of
+    trying every term at every position. It matches exactly where the plain
+    alternation matches, so it suits ``rlike``; it does not fix which term a
+    match reports.
+    """
+    root: dict = {}
+    for term in set(terms):
+        node = root
+        for ch in term:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        ends = "" in node
+        branches = [java_quote(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not branches:
+            return ""
+        if len(branches) == 1 and not ends:
+            return branches[0]
+        return "(?:" + "|".join(branches) + ")" + ("?" if ends else "")
+
+    return emit(root)
+
+
+def first_chars(terms: Sequence[str], fold_case: bool = False) -> str:
+    chars = set()
+    for t in terms:
+        if t:
+            chars.add(t[0])
+            if fold_case:
+                chars.update({t[0].lower(), t[0].upper()})
+    return "".join("\\" + ch if ch in "\\^-[]" else ch for ch in sorted(chars))
+
+
 # ---------------------------------------------------------------------------
 # Built-in pattern recognizers.
 
@@ -145,15 +182,17 @@ def java_quote(term: str) -> str:
 # back could never let the '@' match elsewhere, and it avoids backtracking.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
+# Every pattern below starts with a one-character lookahead for what a match
+# must begin with, so most positions are rejected before the lookbehind runs.
 PHONE_PATTERN = (
-    r"(?<![" + WORD + r"+\-])"
+    r"(?=[+(0-9])(?<![" + WORD + r"+\-])"
     r"(?:\+\d{1,3} )?(?:\(\d+\) )?"
     r"\d++(?:[ -]\d++)*+"
     r"(?![" + WORD + r"+\-])"
 )
 
 CARD_PATTERN = (
-    r"(?<![" + WORD + r"])"
+    r"(?=[0-9])(?<![" + WORD + r"])"
     r"(?:\d++(?:-\d++)++|\d++(?: \d++)*+)"
     r"(?![" + WORD + r"])"
 )
@@ -185,8 +224,8 @@ def _ipv6_pattern() -> str:
 # Each alternative first looks ahead for the separator it needs, so that the
 # many positions that cannot start an address are rejected in one step.
 IP_PATTERN = (
-    r"(?=[0-9A-Fa-f]{0,4}:)(?<![" + WORD + r":])" + _ipv6_pattern() + r"(?![" + WORD + r":]|\.\d)"
-    r"|(?=\d{1,3}\.\d)(?<![" + WORD + r"]|\d\.)" + _IPV4 + r"(?![" + WORD + r"]|\.\d)"
+    r"(?=[0-9A-Fa-f:])(?:(?=[0-9A-Fa-f]{0,4}:)(?<![" + WORD + r":])" + _ipv6_pattern() + r"(?![" + WORD + r":]|\.\d)"
+    r"|(?=\d{1,3}\.\d)(?<![" + WORD + r"]|\d\.)" + _IPV4 + r"(?![" + WORD + r"]|\.\d))"
 )
 
 URL_PATTERN = (
@@ -195,23 +234,23 @@ URL_PATTERN = (
 )
 
 DATE_PATTERN = (
-    r"(?<![" + WORD + r"])"
+    r"(?=[0-9])(?<![" + WORD + r"])"
     r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{1,2} (?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) \d{4})"
     r"(?![" + WORD + r"])"
 )
 
-CRYPTO_PATTERN = r"(?<![" + WORD + r"])[13][1-9A-HJ-NP-Za-km-z]{25,34}(?![" + WORD + r"])"
+CRYPTO_PATTERN = r"(?=[13])(?<![" + WORD + r"])[13][1-9A-HJ-NP-Za-km-z]{25,34}(?![" + WORD + r"])"
 
-MEDICAL_LICENSE_PATTERN = r"(?<![" + WORD + r"])[A-Z]{2}\d{7}(?![" + WORD + r"])"
+MEDICAL_LICENSE_PATTERN = r"(?=[A-Z])(?<![" + WORD + r"])[A-Z]{2}\d{7}(?![" + WORD + r"])"
 
 
 def _phone_ok(m: Column) -> Column:
     n = F.length(checks.digits_only(m))
-    return n.between(8, 15) & ~m.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    return (F.length(m) >= 8) & n.between(8, 15) & ~m.rlike(r"^\d{4}-\d{2}-\d{2}$")
 
 
 def _card_ok(m: Column) -> Column:
-    return F.length(checks.digits_only(m)).between(13, 19) & checks.luhn(m)
+    return (F.length(m) >= 13) & F.length(checks.digits_only(m)).between(13, 19) & checks.luhn(m)
 
 
 EMAIL = PatternRecognizer("detect_email", "EMAIL_ADDRESS", "1.00", EMAIL_PATTERN, guard="@")
@@ -270,8 +309,12 @@ class DenyListRecognizer(Recognizer):
         return r"(?iu)(?<![" + WORD + r"_])" + java_quote(term) + r"(?![" + WORD + r"_])"
 
     def type_pattern(self, entity_type: str) -> str:
-        alts = sorted({t for et, t in self.terms if et == entity_type}, key=lambda t: (-len(t), t))
-        return r"(?iu)(?<![" + WORD + r"_])(?:" + "|".join(java_quote(t) for t in alts) + r")(?![" + WORD + r"_])"
+        """Any term of the type, for presence tests only."""
+        terms = [t for et, t in self.terms if et == entity_type]
+        return (
+            r"(?=[" + first_chars(terms, fold_case=True) + r"])(?<![" + WORD + r"_])(?iu:"
+            + trie_alternation(terms) + r")(?![" + WORD + r"_])"
+        )
 
     def entries(self, text: Column) -> list[Entry]:
         return [
@@ -315,9 +358,11 @@ class DenyListRecognizer(Recognizer):
 
 
 def name_boundary_pattern(terms: Sequence[str]) -> str:
-    """Case-sensitive alternation of ``terms`` that may not touch a letter or digit."""
-    alts = sorted(set(terms), key=lambda t: (-len(t), t))
-    return r"(?<![" + WORD + r"])(?:" + "|".join(java_quote(t) for t in alts) + r")(?![" + WORD + r"])"
+    """Case-sensitive presence test of ``terms`` that may not touch a letter or digit."""
+    return (
+        r"(?=[" + first_chars(terms) + r"])(?<![" + WORD + r"])(?:"
+        + trie_alternation(terms) + r")(?![" + WORD + r"])"
+    )
 
 
 @dataclass(frozen=True)

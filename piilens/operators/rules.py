@@ -136,14 +136,20 @@ def enabled_valid_rules(rules: DataFrame, max_rules: int = 10_000) -> list[tuple
 def rule_scan(cells: DataFrame, rules: list[tuple[str, str]], mode: str = "search") -> DataFrame:
     """Per column and rule with a hit: matching cells, non-null cells and their ratio.
 
-    One pass: non-null cells also emit a counting entry, as in the profiles.
+    Each column's distinct values are matched once and weighted by their
+    count; non-null values also emit a counting entry, as in the profiles.
     """
     if mode not in MODES:
         raise ValueError("mode is 'search' or 'full'")
     fired = scan_rules(rules)(F.col("string_value"), mode)
     entries = F.concat(fired, F.array(F.lit(None).cast("string")))
-    exploded = cells.where(F.col("string_value").isNotNull()).select(*KEY, F.explode_outer(entries).alias("rule_name"))
-    counts = exploded.groupBy(*KEY, "rule_name").agg(F.count(F.lit(1)).alias("n"))
+    distinct = (
+        cells.where(F.col("string_value").isNotNull())
+        .groupBy(*KEY, "string_value")
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    exploded = distinct.select(*KEY, "w", F.explode_outer(entries).alias("rule_name"))
+    counts = exploded.groupBy(*KEY, "rule_name").agg(F.sum("w").alias("n"))
     w = Window.partitionBy(*KEY)
     counts = counts.withColumn("value_count", F.max(F.when(F.col("rule_name").isNull(), F.col("n"))).over(w))
     return counts.where(F.col("rule_name").isNotNull()).select(
