@@ -171,6 +171,7 @@ def save_summary(df: DataFrame, table: str) -> DataFrame:
     if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
         writer = writer.option("path", scratch_path(spark, "table-" + table.replace(".", "-")))
     writer.saveAsTable(table)
+    spark.catalog.refreshTable(table)
     return sort_summary(spark.table(table))
 
 

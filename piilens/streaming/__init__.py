@@ -95,6 +95,8 @@ def profile_stream(
         .start()
     )
     query.awaitTermination()
+    # The table was rewritten from the stream's own session; drop any cached listing here.
+    spark.catalog.refreshTable(table)
     return sort_summary(spark.table(table))
 
 

@@ -96,3 +96,20 @@ def test_detect_spans_law(spark, sf0001):
     bad = spans.where(F.expr("substring(body, start + 1, `end` - start)") != F.col("text"))
     assert spans.count() > 0 and bad.count() == 0
     assert spans.groupBy("ticket_id", "entity_type", "start", "end").count().where("count > 1").count() == 0
+
+
+def test_profile_stream_restart_counts_each_row_once(spark, sf0001, scratch):
+    jobs.mount_crm(spark, sf0001)
+    requests = jobs.crm_table(spark, "web_requests")
+    parts = requests.randomSplit([1.0, 1.0, 1.0], seed=11)
+    src, ck = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
+    ref = TableRef("local", "crm_silver", "web_requests", "spark_catalog")
+    recs = jobs.full_recognizers(spark)
+    parts[0].coalesce(1).write.parquet(os.path.join(src, "a"))
+    parts[1].limit(5).coalesce(1).write.parquet(os.path.join(src, "b"))
+    profile_stream(spark, src + "/*", requests.schema, ref, recs, "piilens_test.live2", ck, key_cols=["request_id"])
+    parts[1].coalesce(1).write.parquet(os.path.join(src, "c"))
+    parts[2].coalesce(1).write.parquet(os.path.join(src, "d"))
+    got = profile_stream(spark, src + "/*", requests.schema, ref, recs, "piilens_test.live2", ck, key_cols=["request_id"])
+    want = P.profile(jobs.C.melt_strings(requests.dropDuplicates(["request_id"]), ref), recs)
+    assert rows_of(got) == rows_of(want)
