@@ -170,3 +170,174 @@ def test_card_numbers(spark, sf001):
         if ms:
             found.append(((t, c), ms))
     assert _spark_report(jobs.detect_credit_card(spark, sf001)) == _report(found)
+
+
+def _report_of(folder, finder):
+    found = []
+    for t, c, v in cells(folder):
+        if v:
+            ms = finder(v)
+            if ms:
+                found.append(((t, c), ms))
+    return _report(found)
+
+
+def _scan(v, starts, parse):
+    """Leftmost matches without overlap: ``parse(v, i)`` gives a candidate end or None."""
+    out, i = [], 0
+    while i < len(v):
+        end = parse(v, i) if starts(v, i) else None
+        if end is None:
+            i += 1
+            continue
+        out.append((i, end))
+        i = end
+    return out
+
+
+def _digits(v, i):
+    j = i
+    while j < len(v) and v[j] in "0123456789":
+        j += 1
+    return j
+
+
+def _phone_end(v, i):
+    def run(j):
+        if j >= len(v) or not v[j].isdigit():
+            return None
+        j = _digits(v, j)
+        while j + 1 < len(v) and v[j] in " -" and v[j + 1] in "0123456789":
+            j = _digits(v, j + 1)
+        return j
+
+    prefixes = []
+    if v[i] == "+":
+        k = _digits(v, i + 1)
+        if 1 <= k - i - 1 <= 3 and k < len(v) and v[k] == " ":
+            prefixes.append(k + 1)
+        elif i + 1 < len(v) and v[i + 1].isdigit():
+            for n in (3, 2, 1):
+                k = i + 1 + n
+                if _digits(v, i + 1) >= k and k < len(v) and v[k] == " ":
+                    prefixes.append(k + 1)
+                    break
+    else:
+        prefixes.append(i)
+    for p in prefixes:
+        starts = []
+        if p < len(v) and v[p] == "(":
+            k = _digits(v, p + 1)
+            if k > p + 1 and k + 1 < len(v) and v[k] == ")" and v[k + 1] == " ":
+                starts.append(k + 2)
+        starts.append(p)
+        for s in starts:
+            e = run(s)
+            if e is not None and not (e < len(v) and (word(v[e]) or v[e] in "+-")):
+                return e
+    return None
+
+
+def test_phone_numbers(spark, sf0001):
+    def finder(v):
+        starts = lambda s, i: s[i] in "+(0123456789" and not (i > 0 and (word(s[i - 1]) or s[i - 1] in "+-"))
+        ms = []
+        for a, b in _scan(v, starts, _phone_end):
+            m = v[a:b]
+            n = sum(ch.isdigit() for ch in m)
+            if 8 <= n <= 15 and not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", m):
+                ms.append(m)
+        return ms
+
+    assert _spark_report(jobs.detect_phone(spark, sf0001)) == _report_of(sf0001, finder)
+
+
+def _valid_date(y, m, d):
+    import datetime
+
+    try:
+        return 1000 <= y <= 9999 and datetime.date(y, m, d) is not None
+    except ValueError:
+        return False
+
+
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def test_dates(spark, sf0001):
+    iso = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    slash = re.compile(r"[0-9]{2}/[0-9]{2}/[0-9]{4}")
+    named = re.compile(r"([0-9]{1,2}) ([A-Za-z]{3}) ([0-9]{4})")
+
+    def end(v, i):
+        for shape in (iso, slash, named):
+            m = shape.match(v, i)
+            if m and (shape is not named or m.group(2).lower() in MONTHS):
+                if not (m.end() < len(v) and word(v[m.end()])):
+                    return m.end()
+        return None
+
+    def finder(v):
+        starts = lambda s, i: s[i].isdigit() and not (i > 0 and word(s[i - 1]))
+        ms = []
+        for a, b in _scan(v, starts, end):
+            s = v[a:b]
+            if "-" in s:
+                ok = _valid_date(int(s[:4]), int(s[5:7]), int(s[8:10]))
+            elif "/" in s:
+                ok = _valid_date(int(s[6:]), int(s[3:5]), int(s[:2])) or _valid_date(int(s[6:]), int(s[:2]), int(s[3:5]))
+            else:
+                d, mon, y = s.split(" ")
+                ok = _valid_date(int(y), MONTHS.index(mon.lower()) + 1, int(d))
+            if ok:
+                ms.append(s)
+        return ms
+
+    assert _spark_report(jobs.detect_date(spark, sf0001)) == _report_of(sf0001, finder)
+
+
+def _ipv4(s):
+    parts = s.split(".")
+    return len(parts) == 4 and all(1 <= len(p) <= 3 and p.isdigit() and int(p) <= 255 for p in parts)
+
+
+def _ipv6(s):
+    import ipaddress
+
+    if s == "::" or "." in s and not _ipv4(s.rsplit(":", 1)[-1]):
+        return False
+    tail = s.rsplit(":", 1)[-1]
+    probe = s if "." not in s else s[: -len(tail)] + "0:0"
+    try:
+        ipaddress.IPv6Address(probe)
+    except ValueError:
+        return False
+    return all(len(g) <= 4 for g in probe.split(":"))
+
+
+HEX = set("0123456789abcdefABCDEF")
+
+
+def test_ip_addresses(spark, sf0001):
+    def end(v, i):
+        for j in range(min(len(v), i + 45), i, -1):
+            s = v[i:j]
+            nxt = v[j] if j < len(v) else ""
+            dot_digit = nxt == "." and j + 1 < len(v) and v[j + 1].isdigit()
+            if ":" in s:
+                prev = v[i - 1] if i > 0 else ""
+                if prev and (word(prev) or prev == ":"):
+                    continue
+                if _ipv6(s) and not (nxt and (word(nxt) or nxt == ":")) and not dot_digit:
+                    return j
+            elif _ipv4(s):
+                prev_dot_digit = i > 1 and v[i - 1] == "." and v[i - 2].isdigit()
+                if not (i > 0 and word(v[i - 1])) and not prev_dot_digit and not (nxt and word(nxt)) and not dot_digit:
+                    return j
+        return None
+
+    def finder(v):
+        starts = lambda s, i: s[i] in HEX or s[i] == ":"
+        return [v[a:b] for a, b in _scan(v, starts, end)]
+
+    assert _spark_report(jobs.detect_ip(spark, sf0001)) == _report_of(sf0001, finder)
