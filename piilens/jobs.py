@@ -169,6 +169,13 @@ def pii_profile_full_scan(spark: SparkSession, folder: str) -> DataFrame:
     return P.save_summary(report, report_table("pii_profile_full_scan"))
 
 
+def pii_review_full_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The uncertain findings of the full-scan CRM profile (0.1 < score < 0.8, max_score > 0.5)."""
+    mount_crm(spark, folder)
+    cells = C.unpivot_strings(spark, CRM_PATTERN)
+    return P.review(cells, full_recognizers(spark), hi="0.8", distinct=True)
+
+
 def ner_profile_full_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Name-list profile over every row of the CRM tables."""
     mount_crm(spark, folder)

@@ -22,7 +22,7 @@ from piilens.operators.scoring import (
     sort_summary,
     summary,
 )
-from piilens.session import collect_bounded, scratch_path
+from piilens.session import collect_bounded, ensure_database, scratch_path
 from piilens.sources.cells import KEY, context_text, sample_cells, unpivot_strings
 
 # Names of the detectors of the full set, in the order reports list them.
@@ -166,7 +166,7 @@ def save_summary(df: DataFrame, table: str) -> DataFrame:
     """
     spark = df.sparkSession
     if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.rsplit('.', 1)[0]}`")
+        ensure_database(spark, table.rsplit(".", 1)[0])
     writer = df.write.mode("overwrite")
     if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
         writer = writer.option("path", scratch_path(spark, "table-" + table.replace(".", "-")))

@@ -38,6 +38,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/piilens-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create database ``name`` if missing; with an in-memory catalog its folder goes under the checkpoint folder."""
+    if spark.catalog.databaseExists(name):
+        return
+    location = ""
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+        location = f" LOCATION '{scratch_path(spark, 'db-' + name)}'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{location}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
 

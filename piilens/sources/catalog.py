@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from piilens.session import ensure_database
+
 ALIAS_CONF = "piilens.catalog.alias."
 SCHEMA_CONF = "piilens.schema.catalog."
 MOUNT_CONF = "piilens.mount."
@@ -53,7 +55,7 @@ def mount_folder(
     """
     spark.conf.set(ALIAS_CONF + catalog.lower(), SESSION_CATALOG)
     spark.conf.set(SCHEMA_CONF + schema.lower(), catalog.lower())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(schema)}")
+    ensure_database(spark, schema)
     for table in tables:
         path = f"{folder.rstrip('/')}/{table}.parquet"
         key = f"{MOUNT_CONF}{schema}.{table}"

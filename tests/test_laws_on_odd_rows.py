@@ -22,6 +22,12 @@ def test_review_is_inside_profile(spark, odd):
     assert all(r[5] < 0.8 for r in review)
 
 
+def test_full_scan_review_is_inside_full_scan_profile(spark, odd):
+    profile = {tuple(r) for r in jobs.pii_profile_full_scan(spark, odd).collect()}
+    review = {tuple(r) for r in jobs.pii_review_full_scan(spark, odd).collect()}
+    assert review and review <= profile
+
+
 def test_boost_never_lowers(spark, odd):
     base = {tuple(r[:5]): r[5] for r in jobs.pii_profile(spark, odd).collect()}
     boosted = {tuple(r[:5]): r[5] for r in jobs.pii_profile_context_boost(spark, odd).collect()}
