@@ -95,3 +95,17 @@ def test_gazetteer_spans_select_terms(spark, sf0001):
     terms = {r["term"].strip() for r in jobs.config_table(spark, "ner_terms").collect()}
     assert spans.count() > 0
     assert {r["t"] for r in joined.collect()} <= terms
+
+
+def test_language_routing(spark):
+    from piilens.plans.spans import spans_by_language
+
+    factory = ner.NameListFactory(
+        (("Oslo", "LOC", 0.9), ("Berlin", "LOC", 0.8)),
+        (("de", (("Berlin", "LOC", 0.8),)), ("en", (("Oslo", "LOC", 0.9),))),
+    )
+    # Made-up tickets for the test.
+    rows = [(1, "Oslo and Berlin", " EN "), (2, "Oslo and Berlin", "de"), (3, "Oslo", None), (4, "Oslo", "zh"), (5, None, "en")]
+    df = spark.createDataFrame(rows, "ticket_id long, body string, lang string")
+    got = {r["ticket_id"]: (r["language"], r["analysed"], r["span_count"]) for r in spans_by_language(df, "ticket_id", "body", "lang", factory).collect()}
+    assert got == {1: ("en", True, 1), 2: ("de", True, 1), 3: ("en", True, 1), 4: ("zh", False, None), 5: ("en", True, 0)}

@@ -80,3 +80,13 @@ def test_deny_list_whole_tokens_without_case(spark):
     df = spark.createDataFrame([("ACME LABS rocks",), ("Acme Labsy",), ("x_acme labs",), ("acme labs acme labs",)], "v string")
     got = [r[0] for r in df.select(F.size(rec.spans(F.col("v")))).collect()]
     assert got == [1, 0, 0, 2]
+
+
+def test_custom_identity_card_check(spark):
+    from piilens.plans.custom import identity_card_recognizer
+
+    rec = identity_card_recognizer()
+    # Made-up identity numbers for the test; the first has a correct check character.
+    df = spark.createDataFrame([("A123456(3)", True), ("A123456(4)", False), ("XA123456(3)", False), ("id A123456(3).", True)], "v string, want boolean")
+    for r in df.select("v", "want", rec.present(F.col("v")).alias("got")).collect():
+        assert r["got"] == r["want"], r["v"]
