@@ -288,23 +288,39 @@ CONTACT_PATTERNS: tuple[PatternRecognizer, ...] = (
 # Term lists: deny list and name list.
 
 
+# Deny lists longer than this are matched with Aho-Corasick in a pandas UDF
+# instead of one regular expression per term.
+NATIVE_TERM_LIMIT = 256
+
+
 @dataclass(frozen=True)
 class DenyListRecognizer(Recognizer):
     """Listed terms reported as their entity type, score 1.00.
 
     Terms are trimmed and compared without case; a match may not touch a
     letter, digit or underscore. Each term is its own pattern, so terms may
-    overlap one another while one term's matches never overlap.
+    overlap one another while one term's matches never overlap. Lists longer
+    than ``native_limit`` terms run through one Aho-Corasick pass per text.
     """
 
     terms: tuple[tuple[str, str], ...]  # (entity_type, trimmed lower-case term), distinct
     name: str = "deny_list_scan"
     score: str = "1.00"
+    native_limit: int = NATIVE_TERM_LIMIT
 
     @property
     def entity_types(self) -> tuple[str, ...]:
         return tuple(sorted({et for et, _ in self.terms}))
 
+    @property
+    def native(self) -> bool:
+        return len(self.terms) <= self.native_limit
+
+    def _hits(self, text: Column) -> Column:
+        from piilens.operators.ner import TermListFactory, term_hits_udf
+
+        return term_hits_udf(TermListFactory(self.terms))(text)
+
     def term_pattern(self, term: str) -> str:
         return r"(?iu)(?<![" + WORD + r"_])" + java_quote(term) + r"(?![" + WORD + r"_])"
 
@@ -316,14 +332,20 @@ class DenyListRecognizer(Recognizer):
             + trie_alternation(terms) + r")(?![" + WORD + r"_])"
         )
 
+    def present(self, text: Column, entity_type: str) -> Column:
+        if self.native:
+            return F.coalesce(text.rlike(self.type_pattern(entity_type)), F.lit(False))
+        return F.coalesce(F.exists(self._hits(text), lambda h: h["entity_type"] == F.lit(entity_type)), F.lit(False))
+
     def entries(self, text: Column) -> list[Entry]:
-        return [
-            Entry(et, score_lit(self.score), F.coalesce(text.rlike(self.type_pattern(et)), F.lit(False)))
-            for et in self.entity_types
-        ]
+        return [Entry(et, score_lit(self.score), self.present(text, et)) for et in self.entity_types]
 
     def term_counts(self, text: Column) -> Column:
         """``array<struct<entity_type, term, occurrences>>`` of the terms found in ``text``."""
+        if not self.native:
+            from piilens.operators.ner import TermListFactory, term_counts_udf
+
+            return term_counts_udf(TermListFactory(self.terms))(text)
         counts = F.array(
             *[
                 F.struct(
@@ -349,10 +371,21 @@ class DenyListRecognizer(Recognizer):
         )
 
     def spans(self, text: Column) -> Column:
+        if not self.native:
+            return F.transform(
+                self._hits(text),
+                lambda h: F.struct(
+                    h["entity_type"].alias("entity_type"),
+                    h["start"].alias("start"),
+                    h["end"].alias("end"),
+                    score_lit(self.score).alias("score"),
+                    F.substring(text, h["start"] + 1, h["end"] - h["start"]).alias("text"),
+                ),
+            )
         parts = []
         for et in self.entity_types:
             typed = [self._typed_spans(text, et, t) for e, t in self.terms if e == et]
-            gate = F.coalesce(text.rlike(self.type_pattern(et)), F.lit(False))
+            gate = self.present(text, et)
             parts.append(F.when(gate, F.concat(*typed)).otherwise(F.array().cast(ENTITY_SPAN_TYPE)))
         return F.concat(*parts) if parts else F.array().cast(ENTITY_SPAN_TYPE)
 
@@ -398,6 +431,48 @@ class NameListPresence(Recognizer):
         raise NotImplementedError("name-list spans come from the tagger")
 
 
+# Name lists with more distinct terms than this run through the batched tagger in profiles.
+NATIVE_NAME_LIMIT = 20_000
+
+
+@dataclass(frozen=True)
+class TaggedNames(Recognizer):
+    """Name-list presence through the batched tagger, for lists too long for native patterns.
+
+    ``label_types`` maps the raw labels kept to entity types; a cell's score
+    for a type is ``fixed`` when given, else its best span score rounded to
+    two decimals.
+    """
+
+    factory: object
+    label_types: tuple[tuple[str, str], ...]
+    fixed: str | None = None
+    name: str = "ner_name_list"
+
+    @property
+    def entity_types(self) -> tuple[str, ...]:
+        return tuple(sorted({et for _, et in self.label_types}))
+
+    def entries(self, text: Column) -> list[Entry]:
+        from piilens.operators.ner import tagger_udf
+
+        mapping = F.create_map(*[x for k, v in self.label_types for x in (F.lit(k), F.lit(v))])
+        raw = tagger_udf(self.factory)(text)["spans"]
+        out = []
+        for et in self.entity_types:
+            typed = F.filter(raw, lambda s: F.try_element_at(mapping, s["label"]) == F.lit(et))
+            present = F.coalesce(F.size(typed) > 0, F.lit(False))
+            if self.fixed is not None:
+                score = score_lit(self.fixed)
+            else:
+                score = F.array_max(F.transform(typed, lambda s: F.round(s["score"], 2).cast(SCORE_TYPE)))
+            out.append(Entry(et, score, present))
+        return out
+
+    def spans(self, text: Column) -> Column:
+        raise NotImplementedError("name-list spans come from the tagger")
+
+
 def fixed_score_levels(
     listings: Sequence[tuple[str, str]], label_map: dict[str, str], score: str
 ) -> tuple[tuple[str, tuple[tuple[str, tuple[str, ...]], ...]], ...]:

@@ -359,3 +359,127 @@ def fixed_listings(terms: DataFrame, language: str = "en", max_rows: int = 1_000
     df = terms.where(F.col("language") == F.lit(language)).select(trim_outer(F.col("term")).alias("term"), "label")
     rows = collect_bounded(df.where(F.length("term") > 0).distinct(), max_rows, "name list")
     return sorted((r["term"], r["label"]) for r in rows)
+
+
+# ---------------------------------------------------------------------------
+# Long term lists matched without case, for deny lists too long for one expression per term.
+
+TERM_HIT = T.StructType(
+    [
+        T.StructField("entity_type", T.StringType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("start", T.IntegerType()),
+        T.StructField("end", T.IntegerType()),
+    ]
+)
+
+
+def _lower_same_length(text: str) -> str:
+    return "".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in text)
+
+
+@dataclass(frozen=True)
+class TermListMatcher:
+    """Occurrences of lower-case terms in a text, case ignored, not touching a letter, digit or ``_``.
+
+    Each term's occurrences are taken left to right without overlap; different
+    terms may overlap.
+    """
+
+    terms: tuple[tuple[str, str], ...]  # (entity_type, lower-case term)
+
+    def __post_init__(self) -> None:
+        types: dict[str, list[str]] = {}
+        for et, term in self.terms:
+            if term:
+                types.setdefault(term, []).append(et)
+        object.__setattr__(self, "_types", types)
+        tagger = NameListTagger(tuple((t, "", 0.0) for t in types))
+        object.__setattr__(self, "_tagger", tagger)
+
+    def hits(self, text: str) -> list[tuple[str, str, int, int]]:
+        low = _lower_same_length(text)
+        last_end: dict[str, int] = {}
+        out = []
+        for term, start, end in sorted(self._tagger._occurrences(low), key=lambda o: (o[1], o[2])):
+            if start > 0 and (is_word_char(low[start - 1]) or low[start - 1] == "_"):
+                continue
+            if end < len(low) and (is_word_char(low[end]) or low[end] == "_"):
+                continue
+            if start < last_end.get(term, 0):
+                continue
+            last_end[term] = end
+            for et in self._types[term]:
+                out.append((et, term, start, end))
+        return out
+
+
+@dataclass(frozen=True)
+class TermListFactory:
+    terms: tuple[tuple[str, str], ...]
+
+    @property
+    def key(self) -> str:
+        return f"terms:{hash(self.terms)}"
+
+    def __call__(self) -> TermListMatcher:
+        return TermListMatcher(self.terms)
+
+
+TERM_COUNT = T.StructType(
+    [
+        T.StructField("entity_type", T.StringType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("occurrences", T.IntegerType()),
+    ]
+)
+
+
+def term_counts_udf(factory: TermListFactory):
+    """Pandas UDF ``text -> array<struct<entity_type, term, occurrences>>``; null text gives null."""
+    from collections import Counter
+
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
+    @F.pandas_udf(T.ArrayType(TERM_COUNT))
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = load_tagger(factory)
+        for texts in batches:
+            out = []
+            for t in texts:
+                if not isinstance(t, str):
+                    out.append(None)
+                    continue
+                counts = Counter((e, w) for e, w, _, _ in matcher.hits(t))
+                out.append([{"entity_type": e, "term": w, "occurrences": n} for (e, w), n in sorted(counts.items())])
+            yield pd.Series(out)
+
+    return run
+
+
+def term_hits_udf(factory: TermListFactory):
+    """Pandas UDF ``text -> array<struct<entity_type, term, start, end>>``; null text gives null."""
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
+    @F.pandas_udf(T.ArrayType(TERM_HIT))
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = load_tagger(factory)
+        for texts in batches:
+            yield pd.Series(
+                [
+                    None
+                    if not isinstance(t, str)
+                    else [{"entity_type": e, "term": w, "start": s, "end": n} for e, w, s, n in matcher.hits(t)]
+                    for t in texts
+                ]
+            )
+
+    return run

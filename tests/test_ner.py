@@ -109,3 +109,12 @@ def test_language_routing(spark):
     df = spark.createDataFrame(rows, "ticket_id long, body string, lang string")
     got = {r["ticket_id"]: (r["language"], r["analysed"], r["span_count"]) for r in spans_by_language(df, "ticket_id", "body", "lang", factory).collect()}
     assert got == {1: ("en", True, 1), 2: ("de", True, 1), 3: ("en", True, 1), 4: ("zh", False, None), 5: ("en", True, 0)}
+
+
+def test_long_name_lists_profile_like_short_ones(spark, sf0001):
+    jobs.mount_crm(spark, sf0001)
+    terms = jobs.config_table(spark, "ner_terms")
+    cells = jobs.sample_cells(spark, sf0001)
+    key = lambda recs, t: sorted(tuple(r) for r in P.profile(cells, recs, threshold=t).collect())
+    assert key([P.scored_names(terms, native_limit=0)], None) == key([P.scored_names(terms)], None)
+    assert key([P.fixed_score_names(terms, native_limit=0)], "0.1") == key([P.fixed_score_names(terms)], "0.1")

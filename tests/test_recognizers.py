@@ -90,3 +90,23 @@ def test_custom_identity_card_check(spark):
     df = spark.createDataFrame([("A123456(3)", True), ("A123456(4)", False), ("XA123456(3)", False), ("id A123456(3).", True)], "v string, want boolean")
     for r in df.select("v", "want", rec.present(F.col("v")).alias("got")).collect():
         assert r["got"] == r["want"], r["v"]
+
+
+def test_long_deny_lists_match_like_short_ones(spark, sf0001):
+    from dataclasses import replace
+
+    from piilens import jobs
+    from piilens.plans.matches import deny_list_report
+    from piilens.plans.profiles import deny_list, profile
+
+    jobs.mount_crm(spark, sf0001)
+    native = deny_list(jobs.config_table(spark, "deny_terms"))
+    batched = replace(native, native_limit=0)
+    cells = jobs.unpivot_strings(spark, sf0001)
+    key = lambda df: sorted(tuple(r) for r in df.collect())
+    assert key(deny_list_report(cells, batched)) == key(deny_list_report(cells, native))
+    sampled = jobs.sample_cells(spark, sf0001)
+    assert key(profile(sampled, [batched])) == key(profile(sampled, [native]))
+    tickets = jobs.crm_table(spark, "service_tickets")
+    spans = lambda r: sorted(tuple(x) for x in tickets.select(F.inline(r.spans(F.col("body")))).collect())
+    assert spans(batched) == spans(native)
