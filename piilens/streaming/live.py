@@ -83,9 +83,16 @@ def profile_stream(
     key_cols: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Run the live profile until every available file is read; return the published summary."""
-    rows = read_stream(spark, source, schema, max_files_per_trigger, file_glob)
+    """Run the live profile until every available file is read; return the published summary.
+
+    The stateful operators get ``state_partitions`` partitions (default: the
+    cluster's parallelism), fixed in the checkpoint at the first start.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    rows = read_stream(session, source, schema, max_files_per_trigger, file_glob)
     aggs = running_aggregates(rows, ref, recognizers, key_cols)
     query = (
         aggs.writeStream.outputMode("complete")

@@ -17,9 +17,10 @@ def test_patterns_ignore_case_and_skip_views(spark, sf0001):
     assert resolve_tables(spark, "local.nowhere.*") == []
 
 
-def test_plain_session_tables_resolve_under_their_catalog(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS piilens_plain")
-    spark.range(2).withColumn("note", F.lit("call 91234567")).write.mode("overwrite").saveAsTable("piilens_plain.notes")
+def test_plain_session_tables_resolve_under_their_catalog(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS piilens_plain LOCATION '{scratch}/db'")
+    notes = spark.range(2).withColumn("note", F.lit("call 91234567"))
+    notes.write.mode("overwrite").option("path", f"{scratch}/notes").saveAsTable("piilens_plain.notes")
     refs = resolve_tables(spark, "spark_catalog.piilens_plain.*")
     assert [(r.catalog, r.schema, r.table) for r in refs] == [("spark_catalog", "piilens_plain", "notes")]
     inv = string_column_inventory(spark, "spark_catalog.piilens_plain.*").collect()
