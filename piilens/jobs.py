@@ -17,7 +17,7 @@ from piilens.operators.scoring import aggregate_report, detections, entity_aggre
 from piilens.plans import profiles as P
 from piilens.sources import cells as C
 from piilens.session import spread
-from piilens.sources.catalog import mount_folder, resolve_tables, string_column_inventory as inventory
+from piilens.sources.catalog import mount_folder, string_column_inventory as inventory
 
 CATALOG = "local"
 CRM_SCHEMA = "crm_silver"
