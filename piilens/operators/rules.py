@@ -8,6 +8,7 @@ letters and digits of any script and ``_`` as word characters.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from piilens.session import collect_bounded, ship_package
 from piilens.sources.cells import KEY
 
+LOG = logging.getLogger(__name__)
 MODES = ("search", "full")
 CHECK_TYPE = T.StructType([T.StructField("valid", T.BooleanType()), T.StructField("error", T.StringType())])
 
@@ -128,7 +130,14 @@ def scan_rules(rules: list[tuple[str, str]]):
 
 
 def enabled_valid_rules(rules: DataFrame, max_rules: int = 10_000) -> list[tuple[str, str]]:
-    """``(rule_name, definition)`` of enabled, valid rules; rules are configuration read on the driver."""
+    """``(rule_name, definition)`` of enabled, valid rules; rules are configuration read on the driver.
+
+    Enabled rules with an unusable definition are left out and reported in a warning.
+    """
+    checked = definition_check(rules.where(F.col("enabled")))
+    broken = collect_bounded(checked.where(~F.col("valid")).select("rule_name", "error"), max_rules, "rules")
+    if broken:
+        LOG.warning("rules left out of the scan: %s", "; ".join(f"{r['rule_name']}: {r['error']}" for r in broken))
     usable = valid_rules(rules.where(F.col("enabled"))).select("rule_name", "definition")
     return sorted((r["rule_name"], r["definition"]) for r in collect_bounded(usable, max_rules, "rules"))
 

@@ -46,9 +46,11 @@ def test_unicode_word_boundary(spark):
     assert (r["match_count"], r["value_count"]) == (1, 3)
 
 
-def test_scan_skips_invalid_and_disabled(spark, sf0001):
+def test_scan_skips_invalid_and_disabled(spark, sf0001, caplog):
     jobs.mount_crm(spark, sf0001)
-    names = {n for n, _ in R.enabled_valid_rules(jobs.config_table(spark, "detection_rules"))}
+    with caplog.at_level("WARNING"):
+        names = {n for n, _ in R.enabled_valid_rules(jobs.config_table(spark, "detection_rules"))}
+    assert "BROKEN_RULE" in caplog.text
     assert "BROKEN_RULE" not in names and "POSTCODE" not in names and "STORE_CODE" in names
     out = jobs.rule_scan(spark, sf0001)
     assert out.where(F.col("match_count") > F.col("value_count")).count() == 0
