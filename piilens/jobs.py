@@ -39,11 +39,13 @@ SHARED_TABLES = [
 
 
 def mount_crm(spark: SparkSession, folder: str) -> None:
+    """Mount the folder's CRM tables as ``local.crm_silver`` and its configuration as ``local.scan_config``."""
     mount_folder(spark, folder, CRM_TABLES, CRM_SCHEMA, CATALOG)
     mount_folder(spark, folder, CONFIG_TABLES, CONFIG_SCHEMA, CATALOG)
 
 
 def mount_shared(spark: SparkSession, folder: str) -> None:
+    """Mount the folder's shared sample tables as ``local.testdata``."""
     mount_folder(spark, folder, SHARED_TABLES, SHARED_SCHEMA, CATALOG)
 
 
