@@ -3,7 +3,8 @@
 A rule is a row ``rule_name, description, definition, match_example,
 nomatch_example, enabled``. Definitions are Java regular expressions, as
 Spark runs them: case-sensitive, ``\\d`` and ``\\w`` ASCII, ``\\b`` treating
-letters and digits of any script and ``_`` as word characters.
+letters and digits of any script and ``_`` as word characters (spelled out
+explicitly, so that this holds on every JDK).
 """
 
 from __future__ import annotations
@@ -24,6 +25,51 @@ MODES = ("search", "full")
 CHECK_TYPE = T.StructType([T.StructField("valid", T.BooleanType()), T.StructField("error", T.StringType())])
 
 
+# Word characters for rule boundaries: letters and digits of any script, and '_'.
+_W = r"[\p{L}\p{Nd}_]"
+WORD_BOUNDARY = r"(?:(?<=" + _W + r")(?!" + _W + r")|(?<!" + _W + r")(?=" + _W + r"))"
+NOT_WORD_BOUNDARY = r"(?:(?<=" + _W + r")(?=" + _W + r")|(?<!" + _W + r")(?!" + _W + r"))"
+
+
+def portable_boundaries(pattern: str) -> str:
+    """Spell out ``\\b`` and ``\\B`` outside character classes as explicit lookarounds.
+
+    Java's own ``\\b`` changed between JDK versions (Unicode word characters
+    up to 17, ASCII from 19 on); the explicit form keeps rules identical on
+    every JDK. Escapes, quoted ``\\Q...\\E`` sections and ``\\b{g}`` are kept.
+    """
+    out, i, depth = [], 0, 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\" and i + 1 < len(pattern):
+            nxt = pattern[i + 1]
+            if nxt == "Q":
+                end = pattern.find("\\E", i + 2)
+                end = len(pattern) if end < 0 else end + 2
+                out.append(pattern[i:end])
+                i = end
+                continue
+            if depth == 0 and nxt in "bB" and not pattern.startswith("{g}", i + 2):
+                out.append(WORD_BOUNDARY if nxt == "b" else NOT_WORD_BOUNDARY)
+            else:
+                out.append(pattern[i : i + 2])
+            i += 2
+            continue
+        if ch == "[":
+            depth += 1
+        elif ch == "]" and depth:
+            depth -= 1
+        out.append(ch)
+        i += 1
+    return "".join(out)
+
+
+@F.pandas_udf(T.StringType())
+def _portable_definitions(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for s in batches:
+        yield s.map(lambda p: None if p is None else portable_boundaries(p))
+
+
 def _compile_error(pattern: str | None) -> str | None:
     if pattern is None:
         return "definition is null"
@@ -96,6 +142,7 @@ def rule_examples(rules: DataFrame) -> DataFrame:
         _labelled(F.col("nomatch_example"), False),
     )
     modes = F.array(*[F.lit(m) for m in MODES])
+    usable = usable.withColumn("definition", _portable_definitions(F.col("definition")))
     per_mode = usable.select("rule_name", "definition", F.explode(modes).alias("mode"), examples.alias("examples"))
     exploded = per_mode.select("rule_name", "definition", "mode", F.explode_outer("examples").alias("e"))
     judged = exploded.select(
@@ -121,8 +168,9 @@ def scan_rules(rules: list[tuple[str, str]]):
     def column(value: Column, mode: str = "search") -> Column:
         if not rules:
             return F.array().cast("array<string>")
+        patterns = [(n, portable_boundaries(d)) for n, d in rules]
         hits = [
-            F.when(value.rlike(d if mode == "search" else full_match_pattern(d)), F.lit(n)) for n, d in rules
+            F.when(value.rlike(d if mode == "search" else full_match_pattern(d)), F.lit(n)) for n, d in patterns
         ]
         return F.array_compact(F.array(*hits))
 
