@@ -54,3 +54,9 @@ def test_scan_skips_invalid_and_disabled(spark, sf0001, caplog):
     assert "BROKEN_RULE" not in names and "POSTCODE" not in names and "STORE_CODE" in names
     out = jobs.rule_scan(spark, sf0001)
     assert out.where(F.col("match_count") > F.col("value_count")).count() == 0
+
+
+def test_boundaries_are_spelled_out_outside_classes_and_quotes():
+    out = R.portable_boundaries(r"\bA[\b]\\b\Q\b\E\B")
+    assert out.startswith(R.WORD_BOUNDARY) and out.endswith(R.NOT_WORD_BOUNDARY)
+    assert r"[\b]" in out and r"\\b" in out and r"\Q\b\E" in out
