@@ -1,0 +1 @@
+"""Native column functions: validators and code-point span offsets."""

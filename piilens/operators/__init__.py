@@ -1,0 +1 @@
+"""Operators: recognizers, scoring, custom rules and named-entity handling."""

@@ -1,0 +1 @@
+"""Plans composed from the operators: profiles, reports, span listings, batches."""

@@ -1,0 +1 @@
+"""Table sources: catalog patterns, mounted folders, sampling and cells."""
