@@ -17,12 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piilens.llm.text import Texts, byte_set, runs, text_slices
+from piilens.llm.text import Texts, runs, text_slices
+from piilens.llm.words import LOWER, WORD_BYTES
 from piilens.session import ship_package
 
-WORD_BYTES = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[0x41:0x5B] += 0x20
 SPACE, LINE_END = 0x20, 0x0A
 #: Test text held by one automaton; more test text is split over several, each scanned in turn.
 BLOCK_BYTES = 8 << 20

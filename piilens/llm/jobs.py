@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piilens.llm import decontaminate, packing, secrets, token_counts
+from piilens.llm import chat, decontaminate, packing, search, secrets, token_counts, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -45,3 +45,36 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(listed(3), 256).alias("base_sha256"), listed(len(kinds)).alias("spans"),
     )
+
+
+#: Order matters: whether a document is junk helps to judge whether it is toxic.
+TOXICITY_CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
+
+
+def scored_toxicity(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents with the chain's verdict, fitted on the folder's labelled rows."""
+    chain = toxicity.fit_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), TOXICITY_CATEGORIES)
+    return toxicity.toxicity(documents, chain)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each toxicity category for every document, and the verdict."""
+    return scored_toxicity(spark, read(spark, folder, "documents").select("doc_id", "text"), folder).select(
+        "doc_id", *(F.get("probabilities", F.lit(i)).alias(name) for i, name in enumerate(("p_low_quality", "p_toxic"))), "toxic"
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read them back from the sequences and return digests of what was read."""
+    read_again = chat.read_back(chat.chat_sequences(conversations))
+    lines = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    return read_again.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth embedding."""
+    vectors = read(spark, folder, "embeddings")
+    return search.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5, scale=256.0)
