@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piilens.llm import chat, decontaminate, packing, search, secrets, token_counts, toxicity
+from piilens.llm import chat, decontaminate, near_copies, packing, search, secrets, token_counts, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -78,3 +78,8 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five most similar vectors for every fiftieth embedding."""
     vectors = read(spark, folder, "embeddings")
     return search.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5, scale=256.0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of equal texts, its group of near copies and its number of links."""
+    return near_copies.near_copies(read(spark, folder, "documents"))
