@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piilens.llm import chat, decontaminate, near_copies, packing, search, secrets, token_counts, toxicity
+from piilens.llm import chat, decontaminate, near_copies, packing, repeats, search, secrets, token_counts, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,3 +83,11 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of equal texts, its group of near copies and its number of links."""
     return near_copies.near_copies(read(spark, folder, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that occur earlier in the corpus."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeats.without_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
