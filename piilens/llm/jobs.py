@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piilens.llm import chat, decontaminate, near_copies, packing, repeats, search, secrets, token_counts, toxicity
+from piilens.llm import chat, decontaminate, language_model, near_copies, packing, repeats, search, secrets, token_counts, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -91,3 +91,8 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.without_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document's text is under a language model of the corpus."""
+    return language_model.text_scores(read(spark, folder, "documents"))

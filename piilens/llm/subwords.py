@@ -55,7 +55,13 @@ class WordIds:
             if all(c in letters for c in body):
                 ranks[bytes(letters[c] for c in body) + END_BYTE * (body != token)] = number
         ranks[END_BYTE] = max(vocab.values()) + 1  # never produced: a piece's last letter always joins it
-        self.size = max(vocab.values()) + 1
+        #: Ids of a text's start and end follow those of the vocabulary's pieces.
+        self.start = max(i for t, i in vocab.items() if not t.startswith("<|")) + 1
+        self.end = self.start + 1
+        self.size = self.start + 2
+        #: Whether a piece of text ends with this id, so that the next id begins another.
+        self.final = np.zeros(self.size, bool)
+        self.final[[number for token, number in vocab.items() if token.endswith(WORD_END)] + [self.start, self.end]] = True
         self._encode = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self._pieces = regex.compile(PIECES)
         self._empty()
@@ -76,6 +82,13 @@ class WordIds:
             ids += self._encode(piece.encode() + END_BYTE)
         return ids
 
+    def before(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The id before each one in its word; the start before the first."""
+        out = np.empty(len(ids), np.int64)
+        out[1:] = ids[:-1]
+        out[(np.cumsum(lengths) - lengths)[lengths > 0]] = self.start
+        return out
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows end to end, and each row's number of ids."""
         starts, ends, first = texts.words(CUT)
