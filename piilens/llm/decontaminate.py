@@ -92,6 +92,12 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
         yield [(row["item"], row["text"]) for row in part.collect()]
 
 
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents without any passage of a test item; all columns of the others stay. Options as for ``benchmark_hits``."""
+    found = benchmark_hits(documents, benchmark, whole_rows=True, **options)
+    return found.where(F.size("hit_words") == 0).select("row.*")
+
+
 def benchmark_hits(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -99,20 +105,22 @@ def benchmark_hits(
     text_col: str = "text",
     item_col: str = "item_id",
     window: int = 10,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Each document's words that lie in a passage of a test item.
 
     Returns one row per input row: the id, ``n_words``, ``hit_words`` (0-based
     places of hit words) and ``items`` (ids of the items found, as strings,
     sorted). A null or empty text has no words and no hits; rows with equal ids
-    are judged one by one; other columns are not read. An empty benchmark hits
-    nothing.
+    are judged one by one; other columns are not read, unless ``whole_rows`` asks
+    for them as the struct ``row``. An empty benchmark hits nothing.
     """
     spark = documents.sparkSession
     ship_package(spark)
     rows = documents.select(
         F.col(id_col), F.col(text_col).alias("_text"), F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"),
+        *([F.struct(*documents.columns).alias("row")] if whole_rows else []),
     )
     for items in _blocks(benchmark, item_col, text_col):
         windows = spark.sparkContext.broadcast(item_windows(items, window))
@@ -130,7 +138,7 @@ def benchmark_hits(
                             found[row] = sorted({*found[row], *map(str, items)})
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
-                     pa.array(hits, pa.list_(pa.int32())), pa.array(found, pa.list_(pa.string()))],
+                     pa.array(hits, pa.list_(pa.int32())), pa.array(found, pa.list_(pa.string())), *batch.columns[5:]],
                     schema=batch.schema,
                 )
 
