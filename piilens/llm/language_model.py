@@ -39,7 +39,8 @@ LISTED_PAIRS = 400_000
 TOPIC_DOCUMENTS, TOPIC_WORDS = 2000, 2000
 #: One in so many runs of words gives gradients; counts use all words.
 TRAINED_SHARE = 8
-BATCH = 256
+#: Windows worked on at once; their arrays then fit the processor cache.
+BATCH = 128
 
 
 #: Columns with a word's count in each topic.
@@ -430,8 +431,8 @@ def text_scores(documents: DataFrame, vocabulary_path: str | None = None, id_col
                 row = np.repeat(np.arange(count), size)
                 x, place, real, word_at, end_at, likely, likelihood = _next_words(texts, (starts, ends), row, encoder, shared)
                 topic = np.zeros((len(likelihood), TOPICS), np.float32)
-                for at in range(0, len(x), 1024):
-                    part = slice(at, at + 1024)
+                for at in range(0, len(x), BATCH):
+                    part = slice(at, at + BATCH)
                     topic[place[part][real[part]]] = attention.forward(x[part])[0][real[part]]
                 whole = np.log10((topic[word_at] * likely).sum(1))
                 ending = np.log10((topic[end_at] * likelihood[end_at]).sum(1))
