@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piilens.llm.text import NOT_SPACE, Texts, span_hashes, text_slices
-from piilens.session import ship_package
+from piilens.session import materialize, ship_package
 
 WINDOW = 20
 #: Words of an anchor; short enough that each window offers a choice, long enough that chance repeats are rare.
@@ -136,10 +136,18 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, met = table.slice(len(anchor) - 1).to_batches()[0], last
 
 
-def _repeated_windows(documents: DataFrame, window: int) -> DataFrame:
+def _copies(documents: DataFrame) -> DataFrame:
+    """``(id, copied)``: documents whose whole text occurs with a smaller id, and that text's hash."""
+    content = documents.select("id", F.md5("text").alias("copied"))
+    several = content.groupBy("copied").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return content.join(materialize(several), "copied").where("id > first").select("id", "copied").distinct()
+
+
+def _repeated_windows(documents: DataFrame, copies: DataFrame, window: int) -> DataFrame:
     """``(id, word, windows)``: runs of repeated windows, by the place of their first word."""
     anchors = _anchors(documents, window).repartition("anchor").sortWithinPartitions("anchor")
-    shared = anchors.mapInArrow(_met, "id long, anchor long").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    # Whole copies are settled already; the documents that they copy stay.
+    shared = anchors.mapInArrow(_met, "id long, anchor long").join(copies, "id", "left_anti").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,14 +206,20 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, id_col: str = "d
     and ``end``, exclusive) and ``kept``, the other words joined by one space.
     Windows are judged on the input, not on what is left. Words are separated by
     ASCII white space. A null text has no words. Rows that repeat an id and text
-    are one document and are returned as often; rows without an id keep all
-    their words. Other columns are not read.
+    are one document and are returned as often; ids of different texts should
+    differ, else a repeat may stay. Rows without an id keep all their words.
+    Other columns are not read.
     """
     ship_package(documents.sparkSession)
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = _repeated_windows(rows.where("id is not null and text is not null"), window)
-    runs = runs.groupBy("id").agg(F.collect_set(F.struct("word", "windows")).alias("runs"))
-    joined = rows.join(runs, "id", "left").select("id", "text", F.col("runs.word").alias("word"), F.col("runs.windows").alias("windows"))
+    texts = rows.where("id is not null and text is not null")
+    copies = materialize(_copies(texts))
+    runs = _repeated_windows(texts, copies, window).withColumn("copied", F.lit(None).cast("string"))
+    runs = runs.unionByName(copies, allowMissingColumns=True).groupBy("id").agg(
+        F.collect_set(F.when(F.col("word").isNotNull(), F.struct("word", "windows"))).alias("runs"), F.collect_set("copied").alias("copied")
+    )
+    copy = F.coalesce(F.array_contains("copied", F.md5("text")), F.lit(False))
+    joined = rows.join(runs, "id", "left").select("id", "text", F.col("runs.word").alias("word"), F.col("runs.windows").alias("windows"), copy.alias("copy"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,6 +235,8 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, id_col: str = "d
                         begin = word.values.to_numpy()
                         np.add.at(change, begin, 1)
                         np.add.at(change, begin + batch.column(3)[texts.first + i].values.to_numpy() + window - 1, -1)
+                    if batch.column(4)[texts.first + i].as_py() and b - a >= window:
+                        change[0], change[-1] = change[0] + 1, change[-1] - 1
                     gone = np.cumsum(change) > 0
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone])))
                     counts.append(b - a)
