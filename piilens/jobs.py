@@ -468,18 +468,17 @@ def ner_model_profile(spark: SparkSession, folder: str, factory=None) -> DataFra
 # Failure isolation and user detectors.
 
 
-def isolate_errors(spark: SparkSession, folder: str, factory=None, max_chars: int = 20_000) -> DataFrame:
+def isolate_errors(spark: SparkSession, folder: str, factory=None) -> DataFrame:
     """Tag sampled CRM cells and count per column the cells whose analysis failed.
 
-    The default model accepts texts of at most ``max_chars`` characters, as
-    models with a fixed input size do; a longer text fails on its own, gets
+    A text on which the model (``factory``, by default the name list) raises gets
     no detections and is counted, while the scan goes on.
     """
-    from piilens.plans.failures import LengthLimitedFactory, failures_per_column
+    from piilens.plans.failures import failures_per_column
 
     mount_crm(spark, folder)
     cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
-    factory = factory or LengthLimitedFactory(ner.name_list_factory(config_table(spark, "ner_terms")), max_chars)
+    factory = factory or ner.name_list_factory(config_table(spark, "ner_terms"))
     return failures_per_column(cells, factory)
 
 

@@ -230,7 +230,7 @@ IP_PATTERN = (
 
 URL_PATTERN = (
     r"(?i:https?)://[" + WORD + r"-]+(?:\.[" + WORD + r"-]+)+(?::\d+)?"
-    r"(?:[/?#][^\s<>\"]*?(?=[.,;)]?(?:[\s<>\"]|\z)))?"
+    r"(?:[/?#][^\s\p{Z}<>\"]*?(?=[.,;)]?(?:[\s\p{Z}<>\"]|\z)))?"
 )
 
 DATE_PATTERN = (

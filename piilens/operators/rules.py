@@ -13,16 +13,16 @@ import logging
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piilens.session import collect_bounded, ship_package
+from piilens.session import ship_package
 from piilens.sources.cells import KEY
 
 LOG = logging.getLogger(__name__)
 MODES = ("search", "full")
-CHECK_TYPE = T.StructType([T.StructField("valid", T.BooleanType()), T.StructField("error", T.StringType())])
 
 
 # Word characters for rule boundaries: letters and digits of any script, and '_'.
@@ -70,46 +70,35 @@ def _portable_definitions(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield s.map(lambda p: None if p is None else portable_boundaries(p))
 
 
-def _compile_error(pattern: str | None) -> str | None:
-    if pattern is None:
+def _compile_error(spark: SparkSession, definition: str | None) -> str | None:
+    """Why Java cannot run a definition, searched or matched as a whole; None if it can."""
+    if definition is None:
         return "definition is null"
-    if r"\Q" in pattern:
-        return None
+    pattern = portable_boundaries(definition)
     try:
-        import regex
-
-        regex.compile(pattern)
-    except ImportError:
-        import re
-
-        try:
-            re.compile(pattern)
-        except re.error as exc:
-            return str(exc) or "invalid pattern"
-    except Exception as exc:
+        for form in (pattern, full_match_pattern(pattern)):
+            spark._jvm.java.util.regex.Pattern.compile(form)
+    except IllegalArgumentException as exc:
         return str(exc) or "invalid pattern"
     return None
 
 
-@F.pandas_udf(CHECK_TYPE)
-def _check_definitions(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for s in batches:
-        errors = [_compile_error(p) for p in s.tolist()]
-        yield pd.DataFrame({"valid": [e is None for e in errors], "error": errors})
+def _checked(rules: DataFrame) -> DataFrame:
+    """The rules with ``_error``. Rules are configuration, so their definitions are compiled on the driver."""
+    spark = rules.sparkSession
+    definitions = [r[0] for r in rules.select("definition").distinct().collect()]
+    errors = spark.createDataFrame([(d, _compile_error(spark, d)) for d in definitions], "_definition string, _error string")
+    return rules.join(F.broadcast(errors), F.col("definition").eqNullSafe(F.col("_definition")), "left").drop("_definition")
 
 
 def definition_check(rules: DataFrame) -> DataFrame:
     """``rule_name, enabled, valid, error``: whether each definition is a usable pattern."""
-    ship_package(rules.sparkSession)
-    checked = rules.withColumn("_check", _check_definitions(F.col("definition")))
-    return checked.select("rule_name", "enabled", F.col("_check.valid").alias("valid"), F.col("_check.error").alias("error"))
+    return _checked(rules).select("rule_name", "enabled", F.col("_error").isNull().alias("valid"), F.col("_error").alias("error"))
 
 
 def valid_rules(rules: DataFrame) -> DataFrame:
     """Rules with a usable definition; the others are quarantined."""
-    ship_package(rules.sparkSession)
-    checked = rules.withColumn("_check", _check_definitions(F.col("definition")))
-    return checked.where(F.col("_check.valid")).drop("_check")
+    return _checked(rules).where(F.col("_error").isNull()).drop("_error")
 
 
 def full_match_pattern(definition: Column | str):
@@ -136,6 +125,7 @@ def rule_examples(rules: DataFrame) -> DataFrame:
     Each example is matched against its own rule's definition in the same row,
     so no rule is paired with another rule's examples.
     """
+    ship_package(rules.sparkSession)
     usable = valid_rules(rules)
     examples = F.concat(
         _labelled(F.col("match_example"), True),
@@ -177,17 +167,17 @@ def scan_rules(rules: list[tuple[str, str]]):
     return column
 
 
-def enabled_valid_rules(rules: DataFrame, max_rules: int = 10_000) -> list[tuple[str, str]]:
+def enabled_valid_rules(rules: DataFrame) -> list[tuple[str, str]]:
     """``(rule_name, definition)`` of enabled, valid rules; rules are configuration read on the driver.
 
     Enabled rules with an unusable definition are left out and reported in a warning.
     """
     checked = definition_check(rules.where(F.col("enabled")))
-    broken = collect_bounded(checked.where(~F.col("valid")).select("rule_name", "error"), max_rules, "rules")
+    broken = checked.where(~F.col("valid")).select("rule_name", "error").collect()
     if broken:
         LOG.warning("rules left out of the scan: %s", "; ".join(f"{r['rule_name']}: {r['error']}" for r in broken))
     usable = valid_rules(rules.where(F.col("enabled"))).select("rule_name", "definition")
-    return sorted((r["rule_name"], r["definition"]) for r in collect_bounded(usable, max_rules, "rules"))
+    return sorted((r["rule_name"], r["definition"]) for r in usable.collect())
 
 
 def rule_scan(cells: DataFrame, rules: list[tuple[str, str]], mode: str = "search") -> DataFrame:

@@ -2,41 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piilens.operators.ner import load_tagger
 from piilens.plans.profiles import analysis_text
 from piilens.plans.spans import tagged
 from piilens.sources.cells import KEY
 
 
-@dataclass(frozen=True)
-class LengthLimitedFactory:
-    """Wraps a tagger factory so that texts longer than ``max_chars`` raise, as size-limited models do."""
-
-    inner: object
-    max_chars: int
-
-    @property
-    def key(self) -> str:
-        return f"limited:{self.max_chars}:{getattr(self.inner, 'key', repr(self.inner))}"
-
-    def __call__(self):
-        inner = load_tagger(self.inner)
-        limit = self.max_chars
-
-        def tag(texts):
-            for t in texts:
-                if len(t) > limit:
-                    raise ValueError(f"text of {len(t)} characters exceeds the model's {limit}")
-            return inner(texts)
-
-        return tag
-
-
 def failures_per_column(cells: DataFrame, factory, text_mode: str = "context") -> DataFrame:
     """Per column: non-null cells, cells analysed, cells whose analysis failed, and one error message."""
     t = tagged(cells.withColumn("text", analysis_text(cells, text_mode)), "text", factory)

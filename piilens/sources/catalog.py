@@ -19,6 +19,8 @@ from piilens.session import ensure_database
 ALIAS_CONF = "piilens.catalog.alias."
 SCHEMA_CONF = "piilens.schema.catalog."
 MOUNT_CONF = "piilens.mount."
+#: Table property of mounted tables, the only ones that mounting may replace.
+MOUNTED = "piilens.mounted"
 SESSION_CATALOG = "spark_catalog"
 
 
@@ -51,7 +53,8 @@ def mount_folder(
     """Register ``<folder>/<table>.parquet`` files as external tables of ``catalog.schema``.
 
     Remounting a schema from another folder repoints its tables; the files
-    themselves are never touched.
+    themselves are never touched. A table of the same name that was not mounted
+    here is left alone, and an error says so.
     """
     spark.conf.set(ALIAS_CONF + catalog.lower(), SESSION_CATALOG)
     spark.conf.set(SCHEMA_CONF + schema.lower(), catalog.lower())
@@ -61,8 +64,13 @@ def mount_folder(
         key = f"{MOUNT_CONF}{schema}.{table}"
         if spark.conf.get(key, None) == path and spark.catalog.tableExists(f"{schema}.{table}"):
             continue
-        spark.sql(f"DROP TABLE IF EXISTS {quote(SESSION_CATALOG)}.{quote(schema)}.{quote(table)}")
+        name = f"{quote(SESSION_CATALOG)}.{quote(schema)}.{quote(table)}"
+        if spark.catalog.tableExists(f"{schema}.{table}"):
+            if MOUNTED not in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
+                raise ValueError(f"{schema}.{table} exists and was not mounted from a folder; choose another schema")
+            spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{MOUNTED}' = 'true')")
         spark.conf.set(key, path)
 
 

@@ -12,7 +12,7 @@ from piilens.sources.cells import melt_strings
 RULES = [
     ("BRAND_NAME", r"(\b[A-Z]+[A-Za-z\s]+\b)", ["Acme Labs", "NORDWIND", "DAILY CARE"], ["40213 - Acme Labs"], True),
     ("CATEGORY_CODE", r"\b\d{3}\b", ["204", "871"], ["20", "8712", "wxyz"], True),
-    ("BRAND_CODE", r"\b[A-Z]+\b(?:\s+[A-Z]+){1,2}\b", ["KLM NOP", "QQ"], [], False),
+    ("FIVE_DIGITS", r"^\d{5}$", ["90210", "9021"], [], False),
     ("BROKEN", r"([A-Z]+", ["ABC"], [], True),
 ]
 
@@ -35,7 +35,7 @@ def test_examples_in_both_modes(spark):
     assert got[("BRAND_NAME", "search")] == (4, 1)
     assert got[("BRAND_NAME", "full")] == (4, 0)
     assert got[("CATEGORY_CODE", "search")] == (5, 0)
-    assert got[("BRAND_CODE", "search")] == (2, 1)
+    assert got[("FIVE_DIGITS", "search")] == (2, 1)
     assert ("BROKEN", "search") not in got
 
 
@@ -60,3 +60,11 @@ def test_boundaries_are_spelled_out_outside_classes_and_quotes():
     out = R.portable_boundaries(r"\bA[\b]\\b\Q\b\E\B")
     assert out.startswith(R.WORD_BOUNDARY) and out.endswith(R.NOT_WORD_BOUNDARY)
     assert r"[\b]" in out and r"\\b" in out and r"\Q\b\E" in out
+
+
+def test_rules_are_judged_by_the_engine_that_runs_them(spark):
+    rows = [("NAMED", r"(?P<x>a)", False), ("QUOTE", r"(\Qab\E", False), ("OPEN_QUOTE", r"a\Qb", False), ("HEX", r"\x{4e00}", True), ("NONE", None, False)]
+    rules = spark.createDataFrame([(n, d, True) for n, d, _ in rows], "rule_name string, definition string, enabled boolean")
+    assert {r["rule_name"]: r["valid"] for r in R.definition_check(rules).collect()} == {n: ok for n, _, ok in rows}
+    cells = melt_strings(spark.createDataFrame([("x\u4e00",)], "v string"), TableRef("local", "t", "t", "spark_catalog"))
+    assert [r["rule_name"] for r in R.rule_scan(cells, R.enabled_valid_rules(rules)).collect()] == ["HEX"]
