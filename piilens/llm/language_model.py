@@ -41,6 +41,10 @@ TOPIC_DOCUMENTS, TOPIC_WORDS = 2000, 2000
 TRAINED_SHARE = 8
 #: Windows worked on at once; their arrays then fit the processor cache.
 BATCH = 128
+#: How far each input of a window lies before each prediction; negative for later ones, which are masked.
+BACK = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)[None, :]
+#: Products with ones sum rows faster than ``sum`` does.
+ONES = np.ones((2 * STRIDE, 1), np.float32)
 
 
 #: Columns with a word's count in each topic.
@@ -69,22 +73,21 @@ class Attention:
 
     def forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         """Topic probabilities after each of the last ``STRIDE`` inputs of each window."""
-        q, k, v = self.query[x[:, STRIDE:]], self.key[x], self.value[x]
+        q, k, v = (table.take(rows, axis=0) for table, rows in ((self.query, x[:, STRIDE:]), (self.key, x), (self.value, x)))
         weight = q @ k.transpose(0, 2, 1)
         weight += self._distances()
         np.exp(np.minimum(weight, 30, out=weight), out=weight)
-        weight /= weight.sum(2, keepdims=True)
+        weight /= (weight.reshape(-1, 2 * STRIDE) @ ONES).reshape(len(x), STRIDE, 1)
         seen = weight @ v
         p = (seen.reshape(-1, DEPTH) @ self.out).reshape(len(x), STRIDE, TOPICS)
-        p += self.follow[x[:, STRIDE:]]
+        p += self.follow.take(x[:, STRIDE:], axis=0)
         np.exp(np.clip(p, -30, 30, out=p), out=p)
-        p /= p.sum(2, keepdims=True)
+        p /= (p.reshape(-1, TOPICS) @ ONES[:TOPICS]).reshape(len(x), STRIDE, 1)
         return p, q, k, v, weight, seen
 
     def _distances(self) -> np.ndarray:
         """The bias of each input for each prediction by distance; later inputs are masked."""
-        back = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)[None, :]
-        return np.where(back >= 0, self.bias[np.maximum(back, 0)], np.float32(-np.inf))
+        return np.where(BACK >= 0, self.bias[BACK], np.float32(-np.inf))
 
     def train(self, x: np.ndarray, likelihood: np.ndarray, real: np.ndarray, rate: float = 0.15) -> None:
         """One step of AdaGrad on the log-loss of the next words, whose ``likelihood`` under each topic is given."""
@@ -97,10 +100,9 @@ class Attention:
         d_seen = (flat @ self.out.T).reshape(seen.shape)
         d_weight = d_seen @ v.transpose(0, 2, 1)
         d_score = weight * (d_weight - (weight * d_weight).sum(2, keepdims=True))
-        back = np.maximum(np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)[None, :], 0)
         new = x[:, STRIDE:]
         self._step("out", seen.reshape(-1, DEPTH).T @ flat, rate)
-        self._step("bias", np.bincount(back.ravel(), d_score.sum(0).ravel(), 2 * STRIDE), rate)
+        self._step("bias", np.bincount(np.maximum(BACK, 0).ravel(), d_score.sum(0).ravel(), 2 * STRIDE), rate)
         for name, rows, part in (
             ("follow", new, slope), ("query", new, d_score @ k), ("key", x, d_score.transpose(0, 2, 1) @ q), ("value", x, weight.transpose(0, 2, 1) @ d_seen)
         ):
@@ -351,21 +353,28 @@ def _next_words(texts: Texts, words: tuple[np.ndarray, np.ndarray], row: np.ndar
     """Windows over the given words, and what the topics say about each word and end.
 
     Returns the windows' inputs, the places that they predict, which of these
-    are real, the places of words and of ends, and the likelihood of whatever
-    starts at each place under each topic (0 inside words).
+    are real, the places of words and of ends, the likelihood of each word under
+    each topic, an array for that of whatever starts at each place (filled for
+    ends), and each word's hash, its place in the word list and whether it is there.
     """
     starts, ends = words
     ids, lengths = encoder.spans(texts, starts, ends)
     size = np.bincount(row, lengths, len(texts)).astype(np.int64)
     x, place, real = windows(ids, size, encoder.start)
-    found, known = _found(corpus.words, texts.hashes(starts, ends))
-    likely = corpus.new * np.maximum(corpus.spelling(ids, lengths, encoder), 0.1 / (corpus.tokens + 1) ** 2)[:, None] + np.zeros(TOPICS)
+    # The likelihood depends on the word alone: each distinct one is looked up and spelled once.
+    hashes = texts.hashes(starts, ends)
+    which, distinct = pd.factorize(hashes)
+    one = np.zeros(len(distinct), np.int64)
+    one[which] = np.arange(len(which))
+    found, known = _found(corpus.words, distinct)
+    spelled = corpus.spelling(*encoder.spans(texts, starts[one], ends[one]), encoder)
+    likely = corpus.new * np.maximum(spelled, 0.1 / (corpus.tokens + 1) ** 2)[:, None] + np.zeros(TOPICS)
     likely[known] += (1 - corpus.new) * corpus.by_topic[found[known]]
     word_at = np.cumsum(lengths) - lengths + row
     end_at = np.cumsum(size + 1) - 1
     likelihood = np.zeros((int((size + 1).sum()), TOPICS))
     likelihood[end_at] = (1 - corpus.new) * corpus.ends_by_topic + corpus.new / (corpus.tokens + 1)
-    return corpus.bucket[x], place, real, word_at, end_at, likely, likelihood
+    return corpus.bucket[x], place, real, word_at, end_at, likely.take(which, axis=0), likelihood, (hashes, found[which], known[which])
 
 
 def _trained(documents: DataFrame, file, corpus) -> Attention:
@@ -380,7 +389,7 @@ def _trained(documents: DataFrame, file, corpus) -> Attention:
                 # Whole runs of words, spread over every document.
                 row, place = runs(np.diff(first))
                 keep = (place // 64 + row) % TRAINED_SHARE == 0
-                x, place, real, word_at, _, likely, likelihood = _next_words(texts, (starts[keep], ends[keep]), row[keep], encoder, shared)
+                x, place, real, word_at, _, likely, likelihood, _ = _next_words(texts, (starts[keep], ends[keep]), row[keep], encoder, shared)
                 likelihood[word_at] = likely
                 order = np.random.default_rng(len(x)).permutation(len(x))
                 for at in range(0, len(x), BATCH):
@@ -429,15 +438,15 @@ def text_scores(documents: DataFrame, vocabulary_path: str | None = None, id_col
                 starts, ends, first = texts.words(NOT_SPACE)
                 count, size = len(texts), np.diff(first)
                 row = np.repeat(np.arange(count), size)
-                x, place, real, word_at, end_at, likely, likelihood = _next_words(texts, (starts, ends), row, encoder, shared)
-                topic = np.zeros((len(likelihood), TOPICS), np.float32)
+                x, place, real, word_at, end_at, likely, likelihood, (hashes, found, known) = _next_words(texts, (starts, ends), row, encoder, shared)
+                # The last row takes what windows predict beyond their document.
+                topic = np.zeros((len(likelihood) + 1, TOPICS), np.float32)
+                place = np.where(real, place, len(likelihood))
                 for at in range(0, len(x), BATCH):
                     part = slice(at, at + BATCH)
-                    topic[place[part][real[part]]] = attention.forward(x[part])[0][real[part]]
-                whole = np.log10((topic[word_at] * likely).sum(1))
+                    topic[place[part]] = attention.forward(x[part])[0]
+                whole = np.log10(np.einsum("ij,ij->i", topic[word_at], likely))
                 ending = np.log10((topic[end_at] * likelihood[end_at]).sum(1))
-                hashes = texts.hashes(starts, ends)
-                found, known = _found(shared.words, hashes)
                 base = np.where(known, listed[found], 0) if len(listed) else np.zeros(len(hashes))
                 others = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=count))])
                 yield pa.RecordBatch.from_arrays(
