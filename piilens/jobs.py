@@ -351,10 +351,13 @@ def _tagger_output(spark: SparkSession, folder: str) -> DataFrame:
     return config_table(spark, "tagger_output")
 
 
-def ner_label_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Model spans kept per requested entity whose label group holds their raw label."""
+def ner_label_groups(spark: SparkSession, folder: str, entities=None, groups=None) -> DataFrame:
+    """Model spans kept per requested entity whose label group holds their raw label.
+
+    ``groups`` replaces the default list of ``(entity types, raw labels)`` pairs.
+    """
     spans = _tagger_output(spark, folder)
-    return ner.label_groups(spans).select("ticket_id", "span_no", "entity", "label")
+    return ner.label_groups(spans, entities, groups).select("ticket_id", "span_no", "entity", "label")
 
 
 def ner_label_map(spark: SparkSession, folder: str) -> DataFrame:

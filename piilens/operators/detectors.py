@@ -90,6 +90,8 @@ class PatternRecognizer(Recognizer):
     pattern: str
     validator: Callable[[Column], Column] | None = field(default=None, compare=False)
     guard: str | None = None  # a substring every match contains, tested before the regex
+    # Finds the real matches, as spans, inside each candidate of the regex.
+    inside: Callable[[Column], Column] | None = field(default=None, compare=False)
 
     @property
     def entity_types(self) -> tuple[str, ...]:
@@ -104,10 +106,14 @@ class PatternRecognizer(Recognizer):
         """Valid matches, left to right, as written."""
         found = F.regexp_extract_all(text, F.lit(self.pattern), 0)
         found = found if self.validator is None else F.filter(found, self.validator)
+        if self.inside is not None:
+            found = F.flatten(F.transform(found, lambda m: F.transform(self.inside(m), lambda s: s["text"])))
         return self._guarded(text, found, F.when(text.isNotNull(), F.array().cast("array<string>")))
 
     def present(self, text: Column) -> Column:
-        if self.validator is None:
+        if self.inside is not None:
+            found = F.coalesce(F.size(self.matches(text)) > 0, F.lit(False))
+        elif self.validator is None:
             found = F.coalesce(text.rlike(self.pattern), F.lit(False))
         else:
             found = F.coalesce(F.exists(F.regexp_extract_all(text, F.lit(self.pattern), 0), self.validator), F.lit(False))
@@ -120,6 +126,10 @@ class PatternRecognizer(Recognizer):
         found = match_spans(text, self.pattern)
         if self.validator is not None:
             found = F.filter(found, lambda s: self.validator(s["text"]))
+        if self.inside is not None:
+            found = F.flatten(F.transform(found, lambda m: F.transform(self.inside(m["text"]), lambda s: F.struct(
+                (m["start"] + s["start"]).alias("start"), (m["start"] + s["end"]).alias("end"), s["text"].alias("text")
+            ))))
         found = self._guarded(text, found, F.when(text.isNotNull(), F.array().cast(match_spans_type())))
         return F.transform(
             found,
@@ -165,13 +175,8 @@ def trie_alternation(terms: Sequence[str]) -> str:
     return emit(root)
 
 
-def first_chars(terms: Sequence[str], fold_case: bool = False) -> str:
-    chars = set()
-    for t in terms:
-        if t:
-            chars.add(t[0])
-            if fold_case:
-                chars.update({t[0].lower(), t[0].upper()})
+def first_chars(terms: Sequence[str]) -> str:
+    chars = {t[0] for t in terms if t}
     return "".join("\\" + ch if ch in "\\^-[]" else ch for ch in sorted(chars))
 
 
@@ -191,11 +196,9 @@ PHONE_PATTERN = (
     r"(?![" + WORD + r"+\-])"
 )
 
-CARD_PATTERN = (
-    r"(?=[0-9])(?<![" + WORD + r"])"
-    r"(?:\d++(?:-\d++)++|\d++(?: \d++)*+)"
-    r"(?![" + WORD + r"])"
-)
+# Runs of free-standing digit groups; card numbers are looked for inside them.
+_GROUP = r"\d++(?![" + WORD + r"])"
+CARD_PATTERN = r"(?=[0-9])(?<![" + WORD + r"])" + _GROUP + r"(?:[ -]" + _GROUP + r")*+"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _IPV4 = _OCTET + r"(?:\." + _OCTET + r"){3}"
@@ -250,12 +253,33 @@ def _phone_ok(m: Column) -> Column:
 
 
 def _card_ok(m: Column) -> Column:
-    return (F.length(m) >= 13) & F.length(checks.digits_only(m)).between(13, 19) & checks.luhn(m)
+    one_separator = (F.instr(m, " ") == 0) | (F.instr(m, "-") == 0)
+    return one_separator & F.length(checks.digits_only(m)).between(13, 19) & checks.luhn(m)
+
+
+def _cards_inside(run: Column) -> Column:
+    """Card numbers among a run's digit groups: leftmost first, each of as many groups as possible."""
+    groups = F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), 0)  # with the separator before each
+    start = F.struct(F.lit(1).alias("free"), F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("spans"))
+
+    def step(acc: Column, i: Column) -> Column:
+        begin = acc["pos"] + F.when(i > 1, 1).otherwise(0)
+        sizes = F.sequence(F.least(F.lit(19), F.size(groups) - i + 1), F.lit(1), F.lit(-1))
+        numbers = F.transform(sizes, lambda n: F.regexp_replace(F.array_join(F.slice(groups, i, n), ""), r"^[ -]", ""))
+        card = F.when(i >= acc["free"], F.get(F.filter(numbers, _card_ok), F.lit(0)))
+        span = F.struct(begin.cast("int").alias("start"), (begin + F.length(card)).cast("int").alias("end"), card.alias("text"))
+        return F.struct(
+            F.when(card.isNull(), acc["free"]).otherwise(i + F.size(F.split(card, "[ -]"))).alias("free"),
+            (acc["pos"] + F.length(F.element_at(groups, i))).alias("pos"),
+            F.when(card.isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span))).alias("spans"),
+        )
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda acc: acc["spans"])
 
 
 EMAIL = PatternRecognizer("detect_email", "EMAIL_ADDRESS", "1.00", EMAIL_PATTERN, guard="@")
 PHONE = PatternRecognizer("detect_phone", "PHONE_NUMBER", "0.40", PHONE_PATTERN, _phone_ok)
-CREDIT_CARD = PatternRecognizer("detect_credit_card", "CREDIT_CARD", "1.00", CARD_PATTERN, _card_ok)
+CREDIT_CARD = PatternRecognizer("detect_credit_card", "CREDIT_CARD", "1.00", CARD_PATTERN, lambda m: F.length(checks.digits_only(m)) >= 13, inside=_cards_inside)
 IP_ADDRESS = PatternRecognizer("detect_ip", "IP_ADDRESS", "0.60", IP_PATTERN)
 URL = PatternRecognizer("detect_url", "URL", "0.60", URL_PATTERN, guard="://")
 DATE_TIME = PatternRecognizer("detect_date", "DATE_TIME", "0.60", DATE_PATTERN, checks.valid_date_text)
@@ -288,107 +312,62 @@ CONTACT_PATTERNS: tuple[PatternRecognizer, ...] = (
 # Term lists: deny list and name list.
 
 
-# Deny lists longer than this are matched with Aho-Corasick in a pandas UDF
-# instead of one regular expression per term.
-NATIVE_TERM_LIMIT = 256
-
-
 @dataclass(frozen=True)
 class DenyListRecognizer(Recognizer):
     """Listed terms reported as their entity type, score 1.00.
 
     Terms are trimmed and compared without case; a match may not touch a
-    letter, digit or underscore. Each term is its own pattern, so terms may
-    overlap one another while one term's matches never overlap. Lists longer
-    than ``native_limit`` terms run through one Aho-Corasick pass per text.
+    letter, digit or underscore. Terms may overlap one another while one term's
+    matches never overlap. Presence is tested with one regular expression per
+    type; counts and spans come from one Aho-Corasick pass per text. Both treat
+    letters as equal by the same rule, whatever the length of the list.
     """
 
     terms: tuple[tuple[str, str], ...]  # (entity_type, trimmed lower-case term), distinct
     name: str = "deny_list_scan"
     score: str = "1.00"
-    native_limit: int = NATIVE_TERM_LIMIT
 
     @property
     def entity_types(self) -> tuple[str, ...]:
         return tuple(sorted({et for et, _ in self.terms}))
 
-    @property
-    def native(self) -> bool:
-        return len(self.terms) <= self.native_limit
-
     def _hits(self, text: Column) -> Column:
         from piilens.operators.ner import TermListFactory, term_hits_udf
 
         return term_hits_udf(TermListFactory(self.terms))(text)
 
-    def term_pattern(self, term: str) -> str:
-        return r"(?iu)(?<![" + WORD + r"_])" + java_quote(term) + r"(?![" + WORD + r"_])"
-
     def type_pattern(self, entity_type: str) -> str:
         """Any term of the type, for presence tests only."""
         terms = [t for et, t in self.terms if et == entity_type]
         return (
-            r"(?=[" + first_chars(terms, fold_case=True) + r"])(?<![" + WORD + r"_])(?iu:"
+            r"(?iu)(?=[" + first_chars(terms) + r"])(?<![" + WORD + r"_])(?:"
             + trie_alternation(terms) + r")(?![" + WORD + r"_])"
         )
 
     def present(self, text: Column, entity_type: str) -> Column:
-        if self.native:
-            return F.coalesce(text.rlike(self.type_pattern(entity_type)), F.lit(False))
-        return F.coalesce(F.exists(self._hits(text), lambda h: h["entity_type"] == F.lit(entity_type)), F.lit(False))
+        return F.coalesce(text.rlike(self.type_pattern(entity_type)), F.lit(False))
 
     def entries(self, text: Column) -> list[Entry]:
         return [Entry(et, score_lit(self.score), self.present(text, et)) for et in self.entity_types]
 
     def term_counts(self, text: Column) -> Column:
         """``array<struct<entity_type, term, occurrences>>`` of the terms found in ``text``."""
-        if not self.native:
-            from piilens.operators.ner import TermListFactory, term_counts_udf
-
-            return term_counts_udf(TermListFactory(self.terms))(text)
-        counts = F.array(
-            *[
-                F.struct(
-                    F.lit(et).alias("entity_type"),
-                    F.lit(t).alias("term"),
-                    F.size(F.regexp_extract_all(text, F.lit(self.term_pattern(t)), 0)).alias("occurrences"),
-                )
-                for et, t in self.terms
-            ]
-        )
-        return F.filter(counts, lambda c: c["occurrences"] > 0)
+        from piilens.operators.ner import TermListFactory, term_counts_udf
 
-    def _typed_spans(self, text: Column, entity_type: str, term: str) -> Column:
+        return term_counts_udf(TermListFactory(self.terms))(text)
+
+    def spans(self, text: Column) -> Column:
         return F.transform(
-            match_spans(text, self.term_pattern(term)),
-            lambda s: F.struct(
-                F.lit(entity_type).alias("entity_type"),
-                s["start"].alias("start"),
-                s["end"].alias("end"),
+            self._hits(text),
+            lambda h: F.struct(
+                h["entity_type"].alias("entity_type"),
+                h["start"].alias("start"),
+                h["end"].alias("end"),
                 score_lit(self.score).alias("score"),
-                s["text"].alias("text"),
+                F.substring(text, h["start"] + 1, h["end"] - h["start"]).alias("text"),
             ),
         )
 
-    def spans(self, text: Column) -> Column:
-        if not self.native:
-            return F.transform(
-                self._hits(text),
-                lambda h: F.struct(
-                    h["entity_type"].alias("entity_type"),
-                    h["start"].alias("start"),
-                    h["end"].alias("end"),
-                    score_lit(self.score).alias("score"),
-                    F.substring(text, h["start"] + 1, h["end"] - h["start"]).alias("text"),
-                ),
-            )
-        parts = []
-        for et in self.entity_types:
-            typed = [self._typed_spans(text, et, t) for e, t in self.terms if e == et]
-            gate = self.present(text, et)
-            parts.append(F.when(gate, F.concat(*typed)).otherwise(F.array().cast(ENTITY_SPAN_TYPE)))
-        return F.concat(*parts) if parts else F.array().cast(ENTITY_SPAN_TYPE)
-
 
 def name_boundary_pattern(terms: Sequence[str]) -> str:
     """Case-sensitive presence test of ``terms`` that may not touch a letter or digit."""
@@ -431,13 +410,9 @@ class NameListPresence(Recognizer):
         raise NotImplementedError("name-list spans come from the tagger")
 
 
-# Name lists with more distinct terms than this run through the batched tagger in profiles.
-NATIVE_NAME_LIMIT = 20_000
-
-
 @dataclass(frozen=True)
 class TaggedNames(Recognizer):
-    """Name-list presence through the batched tagger, for lists too long for native patterns.
+    """Name-list presence through the batched tagger, for profiles that are to use a given tagger.
 
     ``label_types`` maps the raw labels kept to entity types; a cell's score
     for a type is ``fixed`` when given, else its best span score rounded to

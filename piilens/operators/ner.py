@@ -24,9 +24,7 @@ from pyspark.sql import types as T
 from piilens.operators.detectors import SCORE_TYPE
 from piilens.session import collect_bounded, ship_package
 
-# Entity types the model-based reports support.
-SUPPORTED_ENTITIES = ("LOCATION", "PERSON", "ORGANIZATION")
-# Which raw labels each entity type accepts; raw ORGANIZATION and MISC are in no group.
+# Entity types that the model-based reports support, and which raw labels each accepts; raw ORGANIZATION and MISC are in no group.
 DEFAULT_LABEL_GROUPS: tuple[tuple[frozenset[str], frozenset[str]], ...] = (
     (frozenset({"LOCATION"}), frozenset({"LOC", "LOCATION"})),
     (frozenset({"PERSON"}), frozenset({"PER", "PERSON"})),
@@ -83,11 +81,12 @@ def label_groups(
 ) -> DataFrame:
     """Keeps a span once per requested entity that shares a group with its raw label.
 
-    Adds column ``entity``. Requested entities default to all supported ones;
-    unsupported names are skipped, and a name listed twice keeps its spans twice.
+    Adds column ``entity``. Requested entities default to all that ``groups``
+    name; others are skipped, and a name listed twice keeps its spans twice.
     """
     groups = DEFAULT_LABEL_GROUPS if groups is None else groups
-    requested = [e for e in (entities or SUPPORTED_ENTITIES) if e in SUPPORTED_ENTITIES]
+    supported = list(dict.fromkeys(e for names, _ in groups for e in sorted(names)))
+    requested = [e for e in (entities or supported) if e in supported]
     g = label_groups_column(groups)
     wanted = F.array(*[F.lit(e) for e in requested]) if requested else F.array().cast("array<string>")
     label = F.col(label_col)
@@ -262,7 +261,7 @@ def _tag_batch(tagger, texts: list, languages: list | None) -> tuple[list, list]
     langs = [languages[i] for i in idx] if languages is not None else None
     try:
         tagged = tagger(batch, langs) if langs is not None else tagger(batch)
-        for i, s in zip(idx, tagged):
+        for i, s in zip(idx, tagged, strict=True):
             spans[i] = _spans_as_records(s)
         return spans, errors
     except Exception:
@@ -272,7 +271,7 @@ def _tag_batch(tagger, texts: list, languages: list | None) -> tuple[list, list]
             one = tagger([texts[i]], [languages[i]]) if languages is not None else tagger([texts[i]])
             spans[i] = _spans_as_records(one[0])
         except Exception as exc:
-            errors[i] = f"{type(exc).__name__}: {exc}"[:500]
+            errors[i] = f"{type(exc).__name__}: {exc}"
     return spans, errors
 
 
@@ -362,7 +361,7 @@ def fixed_listings(terms: DataFrame, language: str = "en", max_rows: int = 1_000
 
 
 # ---------------------------------------------------------------------------
-# Long term lists matched without case, for deny lists too long for one expression per term.
+# Term lists matched without case in one pass per text.
 
 TERM_HIT = T.StructType(
     [
@@ -374,8 +373,21 @@ TERM_HIT = T.StructType(
 )
 
 
-def _lower_same_length(text: str) -> str:
-    return "".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in text)
+class _Folding(dict):
+    """Maps each letter to the one that stands for all its cases, as Java's regular expressions compare them."""
+
+    def __missing__(self, code: int) -> str:
+        upper = chr(code).upper()
+        self[code] = folded = (upper if len(upper) == 1 else chr(code)).lower()[0]
+        return folded
+
+
+_FOLDING = _Folding()
+
+
+def fold_case(text: str) -> str:
+    """The text with cases made equal, letter by letter, so that offsets stay."""
+    return text.lower() if text.isascii() else text.translate(_FOLDING)
 
 
 @dataclass(frozen=True)
@@ -389,16 +401,16 @@ class TermListMatcher:
     terms: tuple[tuple[str, str], ...]  # (entity_type, lower-case term)
 
     def __post_init__(self) -> None:
-        types: dict[str, list[str]] = {}
+        types: dict[str, list[tuple[str, str]]] = {}
         for et, term in self.terms:
             if term:
-                types.setdefault(term, []).append(et)
+                types.setdefault(fold_case(term), []).append((et, term))
         object.__setattr__(self, "_types", types)
         tagger = NameListTagger(tuple((t, "", 0.0) for t in types))
         object.__setattr__(self, "_tagger", tagger)
 
     def hits(self, text: str) -> list[tuple[str, str, int, int]]:
-        low = _lower_same_length(text)
+        low = fold_case(text)
         last_end: dict[str, int] = {}
         out = []
         for term, start, end in sorted(self._tagger._occurrences(low), key=lambda o: (o[1], o[2])):
@@ -409,8 +421,8 @@ class TermListMatcher:
             if start < last_end.get(term, 0):
                 continue
             last_end[term] = end
-            for et in self._types[term]:
-                out.append((et, term, start, end))
+            for et, listed in self._types[term]:
+                out.append((et, listed, start, end))
         return out
 
 

@@ -49,23 +49,24 @@ def deny_list(terms: DataFrame, max_terms: int = 100_000) -> D.DenyListRecognize
     return D.DenyListRecognizer(tuple(sorted((r["entity_type"], r["term"]) for r in rows)))
 
 
-def fixed_score_names(terms: DataFrame, language: str = "en", native_limit: int = D.NATIVE_NAME_LIMIT) -> D.Recognizer:
-    """Name-list presence for a confidence-free tagger: people and places score 0.85."""
-    listings = ner.fixed_listings(terms, language)
-    if len({t for t, _ in listings}) > native_limit:
+def fixed_score_names(terms: DataFrame, language: str = "en", tagged: bool = False) -> D.Recognizer:
+    """Name-list presence for a confidence-free tagger: people and places score 0.85.
+
+    ``tagged`` uses the batched tagger instead of native patterns; results are equal.
+    """
+    if tagged:
         labels = tuple(sorted(ner.FIXED_SCORE_LABELS.items()))
         return D.TaggedNames(ner.name_list_factory(terms, language), labels, ner.FIXED_SCORE, name="ner_fixed_score")
-    levels = D.fixed_score_levels(listings, ner.FIXED_SCORE_LABELS, ner.FIXED_SCORE)
+    levels = D.fixed_score_levels(ner.fixed_listings(terms, language), ner.FIXED_SCORE_LABELS, ner.FIXED_SCORE)
     return D.NameListPresence(levels, name="ner_fixed_score")
 
 
-def scored_names(terms: DataFrame, language: str = "en", native_limit: int = D.NATIVE_NAME_LIMIT) -> D.Recognizer:
-    """Name-list presence with listed confidences rounded to two decimals."""
-    listings = ner.rounded_listings(terms, language)
-    if len({t for t, _, _ in listings}) > native_limit:
+def scored_names(terms: DataFrame, language: str = "en", tagged: bool = False) -> D.Recognizer:
+    """Name-list presence with listed confidences rounded to two decimals; ``tagged`` as above."""
+    if tagged:
         kept = {"PER": "PERSON", "PERSON": "PERSON", "LOC": "LOCATION", "LOCATION": "LOCATION", "ORG": "ORGANIZATION"}
         return D.TaggedNames(ner.name_list_factory(terms, language), tuple(sorted(kept.items())))
-    return D.NameListPresence(D.scored_levels(listings), name="ner_name_list")
+    return D.NameListPresence(D.scored_levels(ner.rounded_listings(terms, language)), name="ner_name_list")
 
 
 def recognizer_set(

@@ -146,27 +146,24 @@ def _luhn(digits: str) -> bool:
 
 
 def test_card_numbers(spark, sf001):
-    hyphen = re.compile(r"[0-9]+(?:-[0-9]+)+")
-    space = re.compile(r"[0-9]+(?: [0-9]+)*")
+    kinds = [re.compile(r"[0-9]+(?:-[0-9]+)*"), re.compile(r"[0-9]+(?: [0-9]+)*")]
     found = []
     for t, c, v in cells(sf001):
-        if v is None:
-            continue
         ms, i = [], 0
-        while i < len(v):
-            if v[i].isdigit() and (i == 0 or not word(v[i - 1])):
-                m = hyphen.match(v, i)
-                if not (m and (m.end() == len(v) or not word(v[m.end()]))):
-                    m = space.match(v, i)
-                    if not (m.end() == len(v) or not word(v[m.end()])):
-                        m = None
-                if m:
-                    digits = re.sub(r"[^0-9]", "", m.group())
-                    if 13 <= len(digits) <= 19 and _luhn(digits):
-                        ms.append(m.group())
-                    i = m.end()
-                    continue
-            i += 1
+        while v is not None and i < len(v):
+            best = i
+            if v[i] in "0123456789" and (i == 0 or not word(v[i - 1])):
+                for kind in kinds:
+                    end = kind.match(v, i).end()
+                    while end > best:
+                        digits = re.sub(r"[^0-9]", "", v[i:end])
+                        if (end == len(v) or not word(v[end])) and 13 <= len(digits) <= 19 and _luhn(digits):
+                            best = end
+                            break
+                        end = max(v.rfind(" ", i, end), v.rfind("-", i, end))
+            if best > i:
+                ms.append(v[i:best])
+            i = max(best, i + 1)
         if ms:
             found.append(((t, c), ms))
     assert _spark_report(jobs.detect_credit_card(spark, sf001)) == _report(found)

@@ -111,10 +111,24 @@ def test_language_routing(spark):
     assert got == {1: ("en", True, 1), 2: ("de", True, 1), 3: ("en", True, 1), 4: ("zh", False, None), 5: ("en", True, 0)}
 
 
-def test_long_name_lists_profile_like_short_ones(spark, sf0001):
+def test_tagger_and_native_patterns_give_the_same_profile(spark, sf0001):
     jobs.mount_crm(spark, sf0001)
     terms = jobs.config_table(spark, "ner_terms")
     cells = jobs.sample_cells(spark, sf0001)
     key = lambda recs, t: sorted(tuple(r) for r in P.profile(cells, recs, threshold=t).collect())
-    assert key([P.scored_names(terms, native_limit=0)], None) == key([P.scored_names(terms)], None)
-    assert key([P.fixed_score_names(terms, native_limit=0)], "0.1") == key([P.fixed_score_names(terms)], "0.1")
+    assert key([P.scored_names(terms, tagged=True)], None) == key([P.scored_names(terms)], None)
+    assert key([P.fixed_score_names(terms, tagged=True)], "0.1") == key([P.fixed_score_names(terms)], "0.1")
+
+
+def test_own_label_groups_bring_their_entities(spark):
+    spans = spark.createDataFrame([("MISC",), ("PER",)], "label string")
+    kept = ner.label_groups(spans, groups=[({"MISCELLANEOUS"}, {"MISC"})]).collect()
+    assert [tuple(r) for r in kept] == [("MISC", "MISCELLANEOUS")]
+
+
+def test_a_tagger_that_returns_too_few_results_loses_no_text(spark):
+    def short(texts):
+        return [[("PER", 0, 1, 0.5)]]
+
+    spans, errors = ner._tag_batch(short, ["a", "b"], None)
+    assert [len(s) for s in spans] == [1, 1] and errors == [None, None]

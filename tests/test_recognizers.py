@@ -92,21 +92,39 @@ def test_custom_identity_card_check(spark):
         assert r["got"] == r["want"], r["v"]
 
 
-def test_long_deny_lists_match_like_short_ones(spark, sf0001):
-    from dataclasses import replace
-
+def test_deny_list_presence_counts_and_spans_agree(spark, sf0001):
     from piilens import jobs
-    from piilens.plans.matches import deny_list_report
-    from piilens.plans.profiles import deny_list, profile
+    from piilens.plans.profiles import deny_list
 
     jobs.mount_crm(spark, sf0001)
-    native = deny_list(jobs.config_table(spark, "deny_terms"))
-    batched = replace(native, native_limit=0)
-    cells = jobs.unpivot_strings(spark, sf0001)
-    key = lambda df: sorted(tuple(r) for r in df.collect())
-    assert key(deny_list_report(cells, batched)) == key(deny_list_report(cells, native))
-    sampled = jobs.sample_cells(spark, sf0001)
-    assert key(profile(sampled, [batched])) == key(profile(sampled, [native]))
-    tickets = jobs.crm_table(spark, "service_tickets")
-    spans = lambda r: sorted(tuple(x) for x in tickets.select(F.inline(r.spans(F.col("body")))).collect())
-    assert spans(batched) == spans(native)
+    listed = deny_list(jobs.config_table(spark, "deny_terms"))
+    bodies = [r[0] for r in jobs.crm_table(spark, "service_tickets").select("body").collect()]
+    # Made-up terms and texts for the test, with letters that have several forms or change length.
+    more = D.DenyListRecognizer((("A", "οδοσ"), ("B", "straße"), ("C", "istanbul"), ("D", "élan vital"), ("A", "ŉx"), ("B", "µm")))
+    texts = ["οδος", "ΟΔΟΣ 5", "STRASSE", "Straße", "STRAẞE", "İstanbul", "ıstanbul", "ÉLAN VITAL", "ŉX", "Μm", "x_istanbul", None, ""]
+    filler = tuple(("Z", f"filler{i}") for i in range(300))
+    longer = D.DenyListRecognizer(more.terms + filler)
+    for rec, values in ((listed, bodies), (more, texts), (longer, texts)):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        columns = [rec.present(F.col("v"), et).alias(et) for et in rec.entity_types]
+        for row in df.select("v", rec.spans(F.col("v")).alias("s"), rec.term_counts(F.col("v")).alias("n"), *columns).collect():
+            types = {s["entity_type"] for s in row["s"] or []}
+            assert types == {et for et in rec.entity_types if row[et]}, row["v"]
+            assert sum(n["occurrences"] for n in row["n"] or []) == len(row["s"] or [])
+    assert spark.createDataFrame([("οδος",)], "v string").select(F.size(longer.spans(F.col("v")))).first()[0] == 1
+
+
+def test_card_numbers_beside_other_numbers(spark):
+    # Test card numbers as published by card networks, among made-up numbers.
+    cases = {
+        "4111 1111 1111 1111 12/27": ["4111 1111 1111 1111"],
+        "4111 1111 1111 1111 2024": ["4111 1111 1111 1111"],
+        "2 4111 1111 1111 1111": ["4111 1111 1111 1111"],
+        "2-4111 1111 1111 1111 12a": ["4111 1111 1111 1111"],
+        "4111111111111111 4111-1111-1111-1111": ["4111111111111111", "4111-1111-1111-1111"],
+        "x4111111111111111": [],
+    }
+    df = spark.createDataFrame([(v,) for v in cases], "v string")
+    for r in df.select("v", D.CREDIT_CARD.matches(F.col("v")).alias("m"), D.CREDIT_CARD.spans(F.col("v")).alias("s")).collect():
+        assert r["m"] == cases[r["v"]] == [s["text"] for s in r["s"]], r["v"]
+        assert all(r["v"][s["start"] : s["end"]] == s["text"] for s in r["s"])
