@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from piilens.session import ship_package
+from piilens.session import ship_package, spread
 
 QUERY_BLOCK, VECTOR_BLOCK = 1024, 8192
 LEAF, CHILDREN = 64, 24
@@ -154,7 +154,7 @@ def nearest(
     ship_package(vectors.sparkSession)
     scaled = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.transform(vector_col, lambda x: x.cast("double") * scale).alias("vector"))
     asked = _blocks(scaled(queries).groupBy("id").agg(F.min("vector").alias("vector")), QUERY_BLOCK)
-    against = _blocks(scaled(vectors), VECTOR_BLOCK)
+    against = _blocks(spread(scaled(vectors)), VECTOR_BLOCK)
     # Every block of queries meets every block of vectors: few, large rows.
     pairs = asked.toDF("width", "query_ids", "query_points").crossJoin(against.withColumnRenamed("width", "_width")).where("width = _width").drop("_width")
 
