@@ -22,28 +22,48 @@ SAMPLE_SIZE = 100
 _HASHED_TYPES = (T.StringType, T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+#: A table with more splits than this is narrowed to its lowest digests before they are ranked.
+RANKED_SPLITS = 1000
+
+
+def row_digest(schema: T.StructType) -> Column:
+    """Lower-case hex MD5 of the row's integer and string values joined with ``|`` in schema order, nulls left out."""
+    hashed = [quote(f.name) for f in schema.fields if isinstance(f.dataType, _HASHED_TYPES)]
+    return F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in hashed]))
+
+
 def sample_order(schema: T.StructType) -> list[Column]:
     """Sort keys of the deterministic sample.
 
-    First the lower-case hex MD5 of the row's integer and string values joined
-    with ``|`` in schema order (nulls left out), then the string columns
-    ascending with nulls first.
+    First the row's digest, then the string columns ascending with nulls first.
     """
-    hashed = [quote(f.name) for f in schema.fields if isinstance(f.dataType, _HASHED_TYPES)]
-    digest = F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in hashed]))
     strings = [F.col(quote(name)).asc_nulls_first() for name, _ in string_columns(schema)]
-    return [digest.asc()] + strings
+    return [row_digest(schema).asc()] + strings
 
 
-def sample_rows(df: DataFrame, sample_size: int | None) -> DataFrame:
+def sample_rows(df: DataFrame, sample_size: int | None, ranked_splits: int = RANKED_SPLITS) -> DataFrame:
     """The first ``sample_size`` rows in the sample order, or every row for ``None``.
 
     Planned as a top-k (``TakeOrderedAndProject``): each task keeps its own
-    best ``sample_size`` rows, so no table is sorted as a whole.
+    best ``sample_size`` rows, so no table is sorted as a whole. One task merges
+    these. For a table of more than ``ranked_splits`` splits that would be too
+    many, so only rows with digests below a cutoff are ranked: digests are
+    even, so the cutoff follows from the row count. Should repeated rows leave
+    too few, the cutoff is raised. The result is the same either way.
     """
     if sample_size is None:
         return df
-    return df.orderBy(*sample_order(df.schema)).limit(int(sample_size))
+    order, size = sample_order(df.schema), int(sample_size)
+    if df.rdd.getNumPartitions() > ranked_splits:
+        rows = df.count()
+        share = (2 * size + 100) / max(rows, 1)
+        while share < 1:
+            low = row_digest(df.schema) < F.lit(f"{int(share * 16**12):012x}")
+            found = materialize(df.where(low).orderBy(*order).limit(size))
+            if found.count() == size:
+                return found
+            share *= 8
+    return df.orderBy(*order).limit(size)
 
 
 def melt_strings(df: DataFrame, ref: TableRef) -> DataFrame | None:
@@ -84,7 +104,8 @@ def table_cells(spark: SparkSession, ref: TableRef, sample_size: int | None) ->
     if not cols:
         return None
     if sample_size is not None:
-        df = sample_rows(df, sample_size)
+        used = [f.name for f in df.schema.fields if isinstance(f.dataType, _HASHED_TYPES) or quote(f.name) in cols]
+        df = sample_rows(df.select(*map(quote, used)), sample_size)
     return melt_strings(df, ref)
 
 

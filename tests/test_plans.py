@@ -43,3 +43,15 @@ def test_sample_reads_only_hashed_and_string_columns(spark, sf0001):
     types = {field.split(":")[1] for field in schema.split(",")}
     assert types <= {"string", "int", "bigint"}
     assert "TakeOrderedAndProject" in plan
+
+
+def test_narrowed_sample_equals_the_plain_one(spark):
+    from piilens.sources.cells import sample_rows
+
+    # Made-up rows for the test; half of the second table is one repeated row.
+    even = spark.range(5000).selectExpr("id", "concat('v', id) as v")
+    uneven = even.selectExpr("if(id % 2 = 0, 0, id) as id", "if(id % 2 = 0, null, v) as v")
+    for df in (even, uneven, even.limit(30), even.limit(0)):
+        for size in (1, 40, 3000):
+            plain, narrowed = (sorted(map(str, sample_rows(df, size, splits).collect())) for splits in (10**6, -1))
+            assert plain == narrowed
