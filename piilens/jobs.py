@@ -16,7 +16,7 @@ from piilens.operators import ner
 from piilens.operators.scoring import aggregate_report, detections, entity_aggregates, sort_summary, summary
 from piilens.plans import profiles as P
 from piilens.sources import cells as C
-from piilens.session import spread
+from piilens.session import materialize, spread
 from piilens.sources.catalog import mount_folder, string_column_inventory as inventory
 
 CATALOG = "local"
@@ -80,22 +80,23 @@ def contact_pattern_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Tables, cells and column statistics.
 
 
-def string_column_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Top-level string columns of every CRM table and their places."""
+def string_column_inventory(spark: SparkSession, folder: str, pattern: str = CRM_PATTERN) -> DataFrame:
+    """Top-level string columns of every table of ``pattern`` and their places."""
     mount_crm(spark, folder)
-    return inventory(spark, CRM_PATTERN)
+    return inventory(spark, pattern)
 
 
-def sample_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Sampled cells (100 rows per table) of the CRM tables."""
+def sample_cells(
+    spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+) -> DataFrame:
+    """Cells of ``sample_size`` rows of each table of ``pattern``, or of every row for ``None``."""
     mount_crm(spark, folder)
-    return C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    return C.unpivot_strings(spark, pattern) if sample_size is None else C.sample_cells(spark, pattern, sample_size)
 
 
-def unpivot_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cell of every CRM table."""
-    mount_crm(spark, folder)
-    return C.unpivot_strings(spark, CRM_PATTERN)
+def unpivot_strings(spark: SparkSession, folder: str, pattern: str = CRM_PATTERN) -> DataFrame:
+    """Every cell of every table of ``pattern``."""
+    return sample_cells(spark, folder, pattern, sample_size=None)
 
 
 def sampled_rows_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,31 +135,35 @@ def preview_rows(spark: SparkSession, folder: str, table: str = "datamart_snapsh
 # Profiles.
 
 
-def pii_profile(spark: SparkSession, folder: str) -> DataFrame:
+def pii_profile(
+    spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+) -> DataFrame:
     """Profile of the CRM tables' sampled cells with the full detector set, kept as a table."""
-    mount_crm(spark, folder)
-    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    cells = sample_cells(spark, folder, pattern, sample_size)
     return P.save_summary(P.profile(cells, full_recognizers(spark)), report_table("pii_profile"))
 
 
-def pii_review(spark: SparkSession, folder: str) -> DataFrame:
+def pii_review(
+    spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+) -> DataFrame:
     """The uncertain findings of the CRM profile (0.1 < score < 0.8, max_score > 0.5)."""
-    mount_crm(spark, folder)
-    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    cells = sample_cells(spark, folder, pattern, sample_size)
     return P.review(cells, full_recognizers(spark), hi="0.8")
 
 
-def ner_profile(spark: SparkSession, folder: str) -> DataFrame:
+def ner_profile(
+    spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+) -> DataFrame:
     """Profile of the CRM tables' sampled cells with the name list as the only detector."""
-    mount_crm(spark, folder)
-    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    cells = sample_cells(spark, folder, pattern, sample_size)
     return P.profile(cells, [P.scored_names(config_table(spark, "ner_terms"))], threshold=None)
 
 
-def ner_review(spark: SparkSession, folder: str) -> DataFrame:
+def ner_review(
+    spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+) -> DataFrame:
     """The uncertain name-list findings (0.1 < score < 0.85, max_score > 0.5), kept as a table."""
-    mount_crm(spark, folder)
-    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    cells = sample_cells(spark, folder, pattern, sample_size)
     rec = [P.scored_names(config_table(spark, "ner_terms"))]
     return P.save_summary(P.review(cells, rec, hi="0.85", threshold=None), report_table("ner_review"))
 
@@ -323,6 +328,11 @@ def rule_scan(spark: SparkSession, folder: str, mode: str = "search") -> DataFra
     return R.rule_scan(cells, R.enabled_valid_rules(_rules(spark)), mode)
 
 
+def rule_scan_full(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each CRM column each enabled, valid rule matches from first to last character."""
+    return rule_scan(spark, folder, mode="full")
+
+
 # The two rules of the brand and category scans, as given.
 BRAND_NAME_RULE = ("BRAND_NAME", r"(\b[A-Z]+[A-Za-z\s]+\b)")
 CATEGORY_CODE_RULE = ("CATEGORY_CODE", r"\b\d{3}\b")
@@ -412,14 +422,33 @@ def ner_fixed_score(spark: SparkSession, folder: str) -> DataFrame:
     return fixed_score_spans(tickets, ["ticket_id"], "body", factory)
 
 
+def _span_detectors(spark: SparkSession) -> tuple[list[D.Recognizer], ner.NameListFactory]:
+    """The full detector set for span listings: recognizers, and the name list's tagger."""
+    recs = full_recognizers(spark, enabled=[n for n in P.DETECTOR_NAMES if n != "ner_fixed_score"])
+    return recs, ner.name_list_factory(config_table(spark, "ner_terms"))
+
+
 def detect_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every typed, scored span of the full detector set in ticket bodies, with offsets."""
     from piilens.plans.spans import detector_spans
 
     tickets = _tickets(spark, folder)
-    recs = full_recognizers(spark, enabled=[n for n in P.DETECTOR_NAMES if n != "ner_fixed_score"])
-    factory = ner.name_list_factory(config_table(spark, "ner_terms"))
-    return detector_spans(tickets, ["ticket_id"], "body", recs, factory)
+    return detector_spans(tickets, ["ticket_id"], "body", *_span_detectors(spark))
+
+
+def detect_spans_values(spark: SparkSession, folder: str, pattern: str = CRM_PATTERN) -> DataFrame:
+    """Every span of the full detector set in each distinct value of every string column, with offsets."""
+    from piilens.plans.evidence import value_spans
+
+    mount_crm(spark, folder)
+    return value_spans(C.unpivot_strings(spark, pattern), *_span_detectors(spark))
+
+
+def finding_evidence(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` texts behind each CRM column's findings of a type that occur in the most cells."""
+    from piilens.plans.evidence import commonest_texts
+
+    return commonest_texts(unpivot_strings(spark, folder), *_span_detectors(spark), k=k)
 
 
 def ner_by_language(spark: SparkSession, folder: str, languages=None) -> DataFrame:
@@ -447,23 +476,78 @@ def ner_profile_from_spans(spark: SparkSession, folder: str) -> DataFrame:
     return profile_from_spans(tickets, spans, ("local", CRM_SCHEMA, "service_tickets", "body"), "ticket_id")
 
 
+def _known_names(spark: SparkSession) -> DataFrame:
+    """Stored model spans of ticket bodies, typed, as names to learn from."""
+    spans = ner.normalize_spans(config_table(spark, "tagger_output"))
+    return spans.select("ticket_id", "label", "entity_type", F.col("start_pos").alias("start"), F.col("end_pos").alias("end"))
+
+
+def _trained_tagger(tickets: DataFrame):
+    """A named-entity model trained on tickets and the names stored for them."""
+    from piilens.plans.training import train_tagger
+
+    raw = {entity: label for label, entity in ner.LABEL_TO_ENTITY.items()}
+    names = _known_names(tickets.sparkSession).withColumn("label", ner.label_to_entity(F.col("entity_type"), raw))
+    return train_tagger(tickets, names, "ticket_id", "body")
+
+
+def ner_train_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a named-entity model on four fifths of the tickets and tag the others with it.
+
+    Tickets whose id is divisible by 5 are held out. The model and its precision
+    and recall per entity type are kept as tables ``ticket_tagger`` and
+    ``ticket_tagger_quality``; :func:`piilens.plans.training.stored_model` loads the model again.
+    """
+    from piilens.plans import training
+    from piilens.plans.spans import raw_spans, span_text
+
+    tickets = _tickets(spark, folder)
+    held_out = F.col("ticket_id") % 5 == 0
+    model = _trained_tagger(tickets.where(~held_out))
+    P.save_table(training.model_table(spark, model), report_table("ticket_tagger"))
+    spans = ner.normalize_spans(raw_spans(tickets.where(held_out), ["ticket_id", "body"], "body", model))
+    text = span_text(F.col("body"), F.col("start"), F.col("end")).alias("text")
+    spans = materialize(spans.select("ticket_id", "start", "end", "entity_type", "score", text))
+    known = _known_names(spark).where(held_out).join(tickets.where("body is not null"), "ticket_id", "left_semi")
+    quality = training.tagger_quality(spans, known, ["ticket_id", "start", "end", "entity_type"])
+    P.save_table(quality, report_table("ticket_tagger_quality"))
+    return spans
+
+
+def tagger_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Names in ticket bodies that an external model and the name list both find, and those only one finds."""
+    from piilens.plans.comparison import compare_taggers
+    from piilens.plans.spans import raw_spans
+
+    tickets = _tickets(spark, folder).where("body is not null")
+    listed = raw_spans(tickets, ["ticket_id"], "body", ner.name_list_factory(config_table(spark, "ner_terms")))
+    stored = config_table(spark, "tagger_output").withColumnsRenamed({"start_pos": "start", "end_pos": "end"})
+    return compare_taggers(stored.join(tickets, "ticket_id", "left_semi"), listed, "ticket_id")
+
+
 def ner_tagger_inference(spark: SparkSession, folder: str, factory=None) -> DataFrame:
-    """A tagger over ticket bodies in parallel, loaded once per worker: spans with offsets and confidence."""
+    """A named-entity model over ticket bodies, loaded once per worker: spans with offsets and confidence.
+
+    Without a ``factory`` of your own, the model is trained on the names stored for the tickets.
+    """
     from piilens.plans.spans import raw_spans, span_text
 
     tickets = _tickets(spark, folder)
-    factory = factory or ner.name_list_factory(config_table(spark, "ner_terms"))
-    spans = raw_spans(tickets, ["ticket_id", "body"], "body", factory)
+    spans = raw_spans(tickets, ["ticket_id", "body"], "body", factory or _trained_tagger(tickets))
     return spans.select(
         "ticket_id", "label", "start", "end", "score", span_text(F.col("body"), F.col("start"), F.col("end")).alias("text")
     )
 
 
-def ner_model_profile(spark: SparkSession, folder: str, factory=None) -> DataFrame:
-    """Profile of sampled CRM cells with a tagger (a model) as the only detector."""
-    mount_crm(spark, folder)
-    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
-    factory = factory or ner.name_list_factory(config_table(spark, "ner_terms"))
+def ner_model_profile(spark: SparkSession, folder: str, factory=None, sample_size: int | None = C.SAMPLE_SIZE) -> DataFrame:
+    """Profile of CRM cells with a named-entity model as the only detector.
+
+    ``sample_size=None`` reads every row. Without a ``factory`` of your own, the
+    model is trained on the names stored for the tickets.
+    """
+    tickets = _tickets(spark, folder)
+    cells = sample_cells(spark, folder, sample_size=sample_size)
+    factory = factory or _trained_tagger(tickets)
     return sort_summary(summary(P.tagger_profile_aggregates(cells, factory)))
 
 
@@ -471,7 +555,9 @@ def ner_model_profile(spark: SparkSession, folder: str, factory=None) -> DataFra
 # Failure isolation and user detectors.
 
 
-def isolate_errors(spark: SparkSession, folder: str, factory=None) -> DataFrame:
+def isolate_errors(
+    spark: SparkSession, folder: str, factory=None, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+) -> DataFrame:
     """Tag sampled CRM cells and count per column the cells whose analysis failed.
 
     A text on which the model (``factory``, by default the name list) raises gets
@@ -479,16 +565,16 @@ def isolate_errors(spark: SparkSession, folder: str, factory=None) -> DataFrame:
     """
     from piilens.plans.failures import failures_per_column
 
-    mount_crm(spark, folder)
-    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    cells = sample_cells(spark, folder, pattern, sample_size)
     factory = factory or ner.name_list_factory(config_table(spark, "ner_terms"))
     return failures_per_column(cells, factory)
 
 
-def custom_recognizer(spark: SparkSession, folder: str) -> DataFrame:
+def custom_recognizer(
+    spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+) -> DataFrame:
     """Profile of sampled CRM cells with a user's identity-card detector beside the built-in ones."""
     from piilens.plans.custom import identity_card_recognizer
 
-    mount_crm(spark, folder)
-    cells = C.sample_cells(spark, CRM_PATTERN, C.SAMPLE_SIZE)
+    cells = sample_cells(spark, folder, pattern, sample_size)
     return P.profile(cells, full_recognizers(spark, extra=[identity_card_recognizer()]))

@@ -412,11 +412,11 @@ class NameListPresence(Recognizer):
 
 @dataclass(frozen=True)
 class TaggedNames(Recognizer):
-    """Name-list presence through the batched tagger, for profiles that are to use a given tagger.
+    """Any tagger (a model, a name list, your own function on batches of texts) as a recognizer.
 
-    ``label_types`` maps the raw labels kept to entity types; a cell's score
-    for a type is ``fixed`` when given, else its best span score rounded to
-    two decimals.
+    ``factory`` builds the tagger once per Python worker. ``label_types`` maps
+    the raw labels kept to entity types; every span scores ``fixed`` when given,
+    else its own confidence rounded to two decimals.
     """
 
     factory: object
@@ -429,23 +429,23 @@ class TaggedNames(Recognizer):
         return tuple(sorted({et for _, et in self.label_types}))
 
     def entries(self, text: Column) -> list[Entry]:
+        return entries_from_spans(self.spans(text), self.entity_types)
+
+    def spans(self, text: Column) -> Column:
         from piilens.operators.ner import tagger_udf
 
         mapping = F.create_map(*[x for k, v in self.label_types for x in (F.lit(k), F.lit(v))])
-        raw = tagger_udf(self.factory)(text)["spans"]
-        out = []
-        for et in self.entity_types:
-            typed = F.filter(raw, lambda s: F.try_element_at(mapping, s["label"]) == F.lit(et))
-            present = F.coalesce(F.size(typed) > 0, F.lit(False))
-            if self.fixed is not None:
-                score = score_lit(self.fixed)
-            else:
-                score = F.array_max(F.transform(typed, lambda s: F.round(s["score"], 2).cast(SCORE_TYPE)))
-            out.append(Entry(et, score, present))
-        return out
-
-    def spans(self, text: Column) -> Column:
-        raise NotImplementedError("name-list spans come from the tagger")
+        typed = F.transform(
+            tagger_udf(self.factory)(text)["spans"],
+            lambda s: F.struct(
+                F.try_element_at(mapping, s["label"]).alias("entity_type"),
+                s["start"].alias("start"),
+                s["end"].alias("end"),
+                (F.round(s["score"], 2).cast(SCORE_TYPE) if self.fixed is None else score_lit(self.fixed)).alias("score"),
+                F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("text"),
+            ),
+        )
+        return F.filter(typed, lambda s: s["entity_type"].isNotNull())
 
 
 def fixed_score_levels(

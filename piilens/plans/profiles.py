@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piilens.operators import detectors as D
@@ -23,7 +23,7 @@ from piilens.operators.scoring import (
     summary,
 )
 from piilens.session import collect_bounded, ensure_database, scratch_path
-from piilens.sources.cells import KEY, context_text, sample_cells, unpivot_strings
+from piilens.sources.cells import KEY, context_text
 
 # Names of the detectors of the full set, in the order reports list them.
 DETECTOR_NAMES = (
@@ -110,15 +110,6 @@ def score_cells(
     )
 
 
-def cells_for(
-    spark: SparkSession, pattern: str, sample_size: int | None, tables=None
-) -> DataFrame:
-    """Sampled cells (stored once) or, with ``sample_size=None``, every cell (lazy)."""
-    if sample_size is None:
-        return unpivot_strings(spark, pattern, tables)
-    return sample_cells(spark, pattern, sample_size, tables)
-
-
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """Each column's distinct non-null values with their counts as weight ``w``.
 
@@ -166,7 +157,12 @@ def review(
 
 
 def save_summary(df: DataFrame, table: str) -> DataFrame:
-    """Writes a summary as a catalog table, replacing the previous one, and reads it back sorted.
+    """Writes a summary as a catalog table, replacing the previous one, and reads it back sorted."""
+    return sort_summary(save_table(df, table))
+
+
+def save_table(df: DataFrame, table: str) -> DataFrame:
+    """Writes a catalog table, replacing the previous one, and reads it back.
 
     With a persistent catalog the table is a managed table that Spark itself
     replaces. An in-memory catalog forgets its tables when the session ends,
@@ -181,7 +177,7 @@ def save_summary(df: DataFrame, table: str) -> DataFrame:
         writer = writer.option("path", scratch_path(spark, "table-" + table.replace(".", "-")))
     writer.saveAsTable(table)
     spark.catalog.refreshTable(table)
-    return sort_summary(spark.table(table))
+    return spark.table(table)
 
 
 def tagger_profile_aggregates(

@@ -9,6 +9,7 @@ reports show in ``table_catalog``.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from piilens.session import ensure_database
 
+LOG = logging.getLogger(__name__)
 ALIAS_CONF = "piilens.catalog.alias."
 SCHEMA_CONF = "piilens.schema.catalog."
 MOUNT_CONF = "piilens.mount."
@@ -93,13 +95,16 @@ def resolve_tables(spark: SparkSession, pattern: str) -> list[TableRef]:
     """All catalog tables matching ``pattern``; ``*`` stands for any whole name part.
 
     Names compare without case. Temporary views are not tables and are skipped.
+    Catalogs that the session names in its settings count before their first
+    use. A pattern that matches nothing gives a warning.
     """
     cat_p, schema_p, table_p = split_pattern(pattern)
     schema_alias = _conf_map(spark, SCHEMA_CONF)
     catalogs: list[tuple[str, str]] = []
-    for c in spark.catalog.listCatalogs():
-        if _part_matches(cat_p, c.name):
-            catalogs.append((c.name, c.name))
+    configured = {name for name in _conf_map(spark, "spark.sql.catalog.") if "." not in name}
+    for name in sorted(configured | {c.name for c in spark.catalog.listCatalogs()}):
+        if _part_matches(cat_p, name):
+            catalogs.append((name, name))
     for alias, target in sorted(_conf_map(spark, ALIAS_CONF).items()):
         if _part_matches(cat_p, alias):
             catalogs.append((alias, target))
@@ -116,6 +121,8 @@ def resolve_tables(spark: SparkSession, pattern: str) -> list[TableRef]:
                 if t["isTemporary"] or not _part_matches(table_p, t["tableName"]):
                     continue
                 refs.add(TableRef(label, ns, t["tableName"], target))
+    if not refs:
+        LOG.warning("no table matches %s", pattern)
     return sorted(refs)
 
 

@@ -84,7 +84,7 @@ def test_native_name_presence_matches_batched_tagger(spark, sf0001):
     terms = jobs.config_table(spark, "ner_terms")
     cells = jobs.sample_cells(spark, sf0001)
     native = {tuple(r) for r in P.profile(cells, [P.scored_names(terms)], threshold=None).collect()}
-    batched = {tuple(r) for r in jobs.ner_model_profile(spark, sf0001).collect()}
+    batched = {tuple(r) for r in jobs.ner_model_profile(spark, sf0001, ner.name_list_factory(terms)).collect()}
     assert native == batched and native
 
 
