@@ -17,7 +17,7 @@ from piilens.operators.scoring import aggregate_report, detections, entity_aggre
 from piilens.plans import profiles as P
 from piilens.sources import cells as C
 from piilens.session import materialize, spread
-from piilens.sources.catalog import mount_folder, string_column_inventory as inventory
+from piilens.sources.catalog import mount_folder, read_table, resolve_tables, string_column_inventory as inventory
 
 CATALOG = "local"
 CRM_SCHEMA = "crm_silver"
@@ -296,6 +296,16 @@ def deny_list_scan(spark: SparkSession, folder: str) -> DataFrame:
     return deny_list_report(cells, P.deny_list(config_table(spark, "deny_terms")))
 
 
+def member_data_map(spark: SparkSession, folder: str) -> DataFrame:
+    """For every loyalty member, which CRM columns hold which kinds of their personal data."""
+    from piilens.plans.members import personal_data_map
+
+    mount_crm(spark, folder)
+    tables = [C.melt_strings(read_table(spark, r), r, keep=["member_id"]) for r in resolve_tables(spark, CRM_PATTERN)]
+    contacts = [("member_profiles", "email"), ("member_profiles", "mobile")]
+    return personal_data_map(C.union_all(tables), contacts, *_span_detectors(spark))
+
+
 # ---------------------------------------------------------------------------
 # Custom rules.
 

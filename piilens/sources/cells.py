@@ -66,8 +66,8 @@ def sample_rows(df: DataFrame, sample_size: int | None, ranked_splits: int = RAN
     return df.orderBy(*order).limit(size)
 
 
-def melt_strings(df: DataFrame, ref: TableRef) -> DataFrame | None:
-    """Cells of ``df``'s top-level string columns, nulls kept; ``None`` without any."""
+def melt_strings(df: DataFrame, ref: TableRef, keep: Iterable[str] = ()) -> DataFrame | None:
+    """Cells of ``df``'s top-level string columns, nulls kept; ``None`` without any. Columns ``keep`` come first."""
     cols = [name for name, _ in string_columns(df.schema)]
     if not cols:
         return None
@@ -78,6 +78,7 @@ def melt_strings(df: DataFrame, ref: TableRef) -> DataFrame | None:
         ]
     )
     return df.select(
+        *map(quote, keep),
         F.lit(ref.catalog).alias("table_catalog"),
         F.lit(ref.schema).alias("table_schema"),
         F.lit(ref.table).alias("table_name"),
