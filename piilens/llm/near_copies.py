@@ -263,7 +263,18 @@ def near_copies(
 
 
 def without_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents with one of each group left, that of the smallest id; all columns stay."""
-    found = near_copies(documents, id_col=id_col, text_col=text_col, **options)
-    extra = found.where(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias("_extra")).distinct()
-    return documents.join(extra, documents[id_col] == F.col("_extra"), "left_anti")
+    """The documents with one row of each group left, that of the smallest id; all columns stay.
+
+    Rows are told apart by id and text: of rows that repeat both, one stays, and
+    of several texts with one id, only those go that are near copies. Rows
+    without an id stay.
+    """
+    rows = documents.where(F.col(id_col).isNotNull()).withColumn("_key", F.xxhash64(id_col, text_col))
+    found = near_copies(rows.select("_key", text_col), id_col="_key", text_col=text_col, **options)
+    linked = materialize(found.where("_key != group_id").select("_key", "group_id").distinct())
+    members = linked.union(linked.select("group_id", "group_id").distinct())
+    # Groups differ in size, so the first of each is found by an aggregate and the others by their own keys.
+    first = rows.select("_key", F.col(id_col).alias("_id")).join(members, "_key").groupBy("group_id").agg(F.min(F.struct("_id", "_key")).alias("first"))
+    extra = members.select("_key").join(first.select("first._key"), "_key", "left_anti")
+    kept = rows.dropDuplicates(["_key"]).join(extra, "_key", "left_anti").select(*documents.columns)
+    return kept.unionByName(documents.where(F.col(id_col).isNull()))

@@ -46,6 +46,14 @@ def test_one_of_each_group_stays(spark):
     assert {0, 4, 7, 8, 9, 10} <= ids and not ids & {1, 2, 3, 11}
 
 
+def test_rows_go_by_id_and_text(spark):
+    other = prose(50, 80)
+    rows = [*corpus(), (2, other, None, None, 7), (0, prose(51, 80), None, None, 7), (None, other, None, None, 7)]
+    kept = Counter((r.doc_id, r.text) for r in near_copies.without_near_copies(spark.createDataFrame(rows, DOCUMENTS)).collect())
+    copies = {(i, rows[i][1]) for i in (1, 2, 3, 6, 11)}
+    assert kept == Counter({(r[0], r[1]) for r in rows} - copies)
+
+
 def test_pruning_keeps_similar_pairs():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 60000, (300, near_copies.VALUES)).astype(np.uint16)
