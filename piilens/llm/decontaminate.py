@@ -48,7 +48,8 @@ def item_windows(items: list[tuple[object, str | None]], window: int) -> dict[st
     found: dict[str, tuple[int, list]] = {}
     for item, text in items:
         line = next(iter(text_slices(pa.array([text], pa.string()))))
-        words = normalised(line)[0].split()
+        # Only spaces part words here: some bytes inside UTF-8 letters would count as white space too.
+        words = [word for word in normalised(line)[0].rstrip("\n").split(" ") if word]
         size = min(window, len(words))
         for at in range(len(words) - size + 1 if words else 0):
             entry = found.setdefault(f" {' '.join(words[at:at + size])} ", (size, []))
