@@ -31,6 +31,15 @@ class SecretRule:
         return f"{self.kind}@{self.version}"
 
 
+#: From the BEGIN line to the next END line. Without one, to the end of the base64 lines; their breaks may be
+#: written as ``\n`` or stand in quotes. Possessive repeats keep Java's stack flat on long keys.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:(?:(?:[\s>"'+]|\\[nr])++(?:(?:Proc-Type|DEK-Info):\x20*[^\s\\]++|[A-Za-z0-9+/]{20,}+={0,2}+))++"""
+    r"""(?:(?:\r?\n|\\n)[A-Za-z0-9+/]{1,19}+={0,2}+(?=[\s\\"']|\z))?+)?+)"""
+)
+
 RULES = (
     SecretRule(
         "assign",
@@ -40,7 +49,7 @@ RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", least=18),
     # Runs shorter than the least length can be left to the pattern: no run holds part of another.
     SecretRule("hex", r"[0-9a-f]{16,}", least=16),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY, version=2),
 )
 
 SPAN = "array<struct<start:int,rule:int,end:int>>"
