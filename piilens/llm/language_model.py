@@ -9,8 +9,9 @@ Context windows overlap: each reads ``2 * STRIDE`` subwords and predicts after
 the last ``STRIDE``, so every word is scored once, with at least ``STRIDE``
 subwords before it (or the document's start).
 
-Word and subword counts come from all training documents. The attention trains
-on them where they lie; Spark averages the parameters of the tasks.
+Topics and the counts of words and subwords come from all training documents.
+The attention trains on all their words where they lie; Spark averages the
+parameters of the tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piilens.llm.subwords import WordIds, vocabulary
-from piilens.llm.text import NOT_SPACE, Texts, runs, text_slices
+from piilens.llm.text import NOT_SPACE, Texts, mixed, runs, text_slices
 from piilens.llm.words import LOWER
 from piilens.session import materialize, ship_package
 
@@ -35,10 +36,8 @@ STRIDE, DEPTH, TOPICS, INPUTS = 16, 16, 6, 1024
 LISTED_WORDS = 200_000
 #: Pairs of subwords in the spelling model; rarer pairs are spelled by single frequencies.
 LISTED_PAIRS = 400_000
-#: Documents on which the topics are found, and the words that tell them apart.
-TOPIC_DOCUMENTS, TOPIC_WORDS = 2000, 2000
-#: One in so many runs of words gives gradients; counts use all words.
-TRAINED_SHARE = 8
+#: The words that tell topics apart, and how many different ones a document has from which a topic may start.
+TOPIC_WORDS, START_WORDS = 2000, 20
 #: Windows worked on at once; their arrays then fit the processor cache.
 BATCH = 128
 #: How far each input of a window lies before each prediction; negative for later ones, which are masked.
@@ -145,34 +144,6 @@ class Topics:
     logs: np.ndarray
     prior: np.ndarray
 
-    @classmethod
-    def fit(cls, documents: list[np.ndarray], rounds: int = 40) -> Topics:
-        """Expectation and maximisation for a mixture of word distributions."""
-        distinct, place = np.unique(np.concatenate([*documents, np.zeros(0, np.uint64)]), return_inverse=True)
-        most = np.sort(np.argsort(-np.bincount(place, minlength=len(distinct)), kind="stable")[:TOPIC_WORDS])
-        column = np.full(len(distinct), -1)
-        column[most] = np.arange(len(most))
-        row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        keep = column[place] >= 0
-        counts = np.zeros((len(documents), len(most)), np.float32)
-        np.add.at(counts, (row[keep], column[place][keep]), 1)
-        # Each topic starts at the document that the ones before explain worst.
-        unit = counts / np.maximum(np.sqrt((counts**2).sum(1, keepdims=True)), 1e-9)
-        like, starts = np.zeros(len(documents)), []
-        for _ in range(TOPICS if len(documents) else 0):
-            starts.append(int(like.argmin()))
-            like = np.maximum(like, unit @ unit[starts[-1]])
-        logs = np.log((counts[starts] + 0.1) / (counts[starts] + 0.1).sum(1, keepdims=True)) if starts else np.zeros((TOPICS, len(most)))
-        prior = np.full(TOPICS, -np.log(TOPICS))
-        for _ in range(rounds if starts else 0):
-            score = counts @ logs.T + prior
-            part = np.exp(score - score.max(1, keepdims=True))
-            part /= part.sum(1, keepdims=True)
-            seen = part.T @ counts + 0.1
-            logs = np.log(seen / seen.sum(1, keepdims=True))
-            prior = np.log((part.sum(0) + 1) / (len(part) + TOPICS))
-        return cls(distinct[most], logs, prior)
-
     def of(self, hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
         """The most probable topic of each of ``count`` documents."""
         place, known = _found(self.words, hashes)
@@ -239,23 +210,112 @@ def windows(ids: np.ndarray, lengths: np.ndarray, start: int) -> tuple[np.ndarra
     return x, base + np.minimum(new, most - 1), new < most
 
 
-def _topics(documents: DataFrame) -> Topics:
-    """Fit the topics on a bounded number of training documents, drawn by a hash of the text."""
-    some = documents.where(F.length("text") > 0).withColumn("_draw", F.xxhash64("text")).select("_draw").distinct().orderBy("_draw").limit(4 * TOPIC_DOCUMENTS)
+def _telling_words(documents: DataFrame) -> np.ndarray:
+    """Sorted hashes of the most common words of all training documents."""
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = pa.array(~_held_out(batch.column(0)))
-            batch = batch.filter(keep)
+            batch = batch.filter(pa.array(~_held_out(batch.column(0))))
+            for texts in map(_lowered, text_slices(batch.column(1), 8 << 20)):
+                starts, ends, _ = texts.words(NOT_SPACE)
+                place, distinct = pd.factorize(texts.hashes(starts, ends))
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(np.bincount(place, minlength=len(distinct)))], names=["key", "n"])
+
+    counts = documents.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return np.sort(counts.orderBy(F.desc("n"), "key").limit(TOPIC_WORDS).toArrow()["key"].to_numpy().view(np.uint64))
+
+
+def _blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per stored slice: each document's number of distinct telling words, their places in the list and their counts."""
+    for batch in batches:
+        for size, place, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            yield np.frombuffer(size, np.int64), np.frombuffer(place, np.uint16), np.frombuffer(n, np.uint32)
+
+
+def _summed(values: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Sums over groups of the given sizes laid end to end; 0 for empty ones."""
+    out = np.zeros((len(size), *values.shape[1:]), values.dtype)
+    full = size > 0
+    if full.any():
+        out[full] = np.add.reduceat(values, (np.cumsum(size) - size)[full])
+    return out
+
+
+def _first_topics(counts: DataFrame, words: int) -> np.ndarray:
+    """Word counts of one document for each topic: that which the ones before explain worst.
+
+    Documents of few telling words say little and are taken only if there are no others.
+    """
+    starts = np.zeros((0, words))
+    for _ in range(TOPICS):
+        unit = starts / np.sqrt((starts**2).sum(1, keepdims=True)).clip(1e-9)
+
+        def worst(batches: Iterator[pa.RecordBatch], unit=unit) -> Iterator[pa.RecordBatch]:
+            for size, place, n in _blobs(batches):
+                norm = np.sqrt(_summed(n.astype(float) ** 2, size)).clip(1e-9)
+                like = (_summed(unit.T[place] * n[:, None], size) / norm[:, None]).max(1, initial=0)
+                few = size < START_WORDS
+                draw = mixed(_summed(mixed(place.astype(np.uint64) << np.uint64(32) | n), size)).view(np.int64)
+                one = np.lexsort((draw, like, few))[0]
+                own = slice(size[:one].sum(), size[: one + 1].sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bool(few[one])]), pa.array([like[one]]), pa.array([draw[one]]), pa.array([place[own].tobytes()]), pa.array([n[own].tobytes()])],
+                    names=["few", "like", "draw", "place", "n"],
+                )
+
+        found = counts.mapInArrow(worst, "few boolean, like double, draw long, place binary, n binary").orderBy("few", "like", "draw").first()
+        start = np.zeros((1, words))
+        if found:
+            start[0, np.frombuffer(found["place"], np.uint16)] = np.frombuffer(found["n"], np.uint32)
+        starts = np.concatenate([starts, start])
+    return starts
+
+
+def _topics(documents: DataFrame, rounds: int = 40) -> Topics:
+    """Expectation and maximisation for a mixture of word distributions over all training documents.
+
+    Each round is a pass over the documents' counts of telling words. Rounds end
+    early once no frequency changes by a hundredth.
+    """
+    words = _telling_words(documents)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~_held_out(batch.column(0))))
             for texts in map(_lowered, text_slices(batch.column(1))):
                 starts, ends, first = texts.words(NOT_SPACE)
-                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(texts.hashes(starts, ends).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(2).slice(texts.first, len(texts)), lists], names=["draw", "words"])
-
-    drawn = documents.withColumn("_draw", F.xxhash64("text")).join(F.broadcast(some), "_draw").dropDuplicates(["_draw"])
-    lists = drawn.select(documents.columns[0], "text", "_draw").mapInArrow(words, "draw long, words array<long>")
-    table = lists.orderBy("draw").limit(TOPIC_DOCUMENTS).toArrow()["words"].combine_chunks()
-    return Topics.fit([np.asarray(one.values).view(np.uint64) for one in table])
+                place, known = _found(words, texts.hashes(starts, ends))
+                row = np.repeat(np.arange(len(texts)), np.diff(first))
+                pair, n = np.unique(row[known] * TOPIC_WORDS + place[known], return_counts=True)
+                size = np.bincount(pair // TOPIC_WORDS, minlength=len(texts))
+                parts = size.astype(np.int64), (pair % TOPIC_WORDS).astype(np.uint16), n.astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], names=["size", "place", "n"])
+
+    counts = materialize(documents.mapInArrow(count, "size binary, place binary, n binary"))
+    seen = _first_topics(counts, len(words)) + 0.1
+    topics = Topics(words, np.log(seen / seen.sum(1, keepdims=True)), np.full(TOPICS, -np.log(TOPICS)))
+    for _ in range(rounds if len(words) else 0):
+
+        def expect(batches: Iterator[pa.RecordBatch], topics=topics) -> Iterator[pa.RecordBatch]:
+            # The last column counts documents.
+            total = np.zeros((TOPICS, len(words) + 1))
+            for size, place, n in _blobs(batches):
+                score = _summed(topics.logs.T[place] * n[:, None], size) + topics.prior
+                part = np.exp(score - score.max(1, keepdims=True))
+                part /= part.sum(1, keepdims=True)
+                total[:, -1] += part.sum(0)
+                for topic, weight in zip(total, np.repeat(part, size, axis=0).T, strict=True):
+                    topic[:-1] += np.bincount(place, weight * n, len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["at", "value"])
+
+        sums = counts.mapInArrow(expect, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow().sort_by("at")
+        total = sums["value"].to_numpy().reshape(TOPICS, -1)
+        seen, documents_of = total[:, :-1] + 0.1, total[:, -1]
+        before = topics.logs
+        topics = Topics(words, np.log(seen / seen.sum(1, keepdims=True)), np.log((documents_of + 1) / (documents_of.sum() + TOPICS)))
+        if np.abs(topics.logs - before).max() < 0.01:
+            break
+    return topics
 
 
 def _word_counts(documents: DataFrame, topics) -> DataFrame:
@@ -386,10 +446,8 @@ def _trained(documents: DataFrame, file, corpus) -> Attention:
             batch = batch.filter(pa.array(~_held_out(batch.column(0))))
             for texts in map(_lowered, text_slices(batch.column(1))):
                 starts, ends, first = texts.words(NOT_SPACE)
-                # Whole runs of words, spread over every document.
-                row, place = runs(np.diff(first))
-                keep = (place // 64 + row) % TRAINED_SHARE == 0
-                x, place, real, word_at, _, likely, likelihood, _ = _next_words(texts, (starts[keep], ends[keep]), row[keep], encoder, shared)
+                row = np.repeat(np.arange(len(texts)), np.diff(first))
+                x, place, real, word_at, _, likely, likelihood, _ = _next_words(texts, (starts, ends), row, encoder, shared)
                 likelihood[word_at] = likely
                 order = np.random.default_rng(len(x)).permutation(len(x))
                 for at in range(0, len(x), BATCH):

@@ -8,9 +8,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from rows import DOCUMENTS, corpus
 
 from piilens.llm import language_model, search, toxicity
+from piilens.llm.text import text_slices
 
 
 def test_nearest_equals_brute_force(spark):
@@ -75,3 +77,30 @@ def test_scores_beat_word_counts_on_held_out_texts(spark):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isfinite(r.score)
     unseen = [r for r in got if r.held_out and r.doc_id >= 100]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+
+
+def test_every_document_forms_topics(spark):
+    # A rare register, one document in 400, gets a topic of its own that counts all of its documents.
+    pick = random.Random(4)
+    letter = lambda i: "z" if i % 400 == 7 else "abcd"[i % 4]
+    rows = [(i, " ".join(letter(i) + str(pick.randrange(40)) for _ in range(60))) for i in range(3000)]
+    topics = language_model._topics(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    texts = next(text_slices(pa.array([r[1] for r in rows]), 1 << 30))
+    starts, ends, first = texts.words(language_model.NOT_SPACE)
+    found = topics.of(texts.hashes(starts, ends), np.repeat(np.arange(len(rows)), np.diff(first)), len(rows))
+    rare = {int(found[i]) for i in range(3000) if letter(i) == "z"}
+    assert len(rare) == 1 and not rare & {int(found[i]) for i in range(3000) if letter(i) != "z"}
+    trained = [i for i in range(3000) if zlib.crc32(str(i).encode()) % 10]
+    size = np.exp(topics.prior[rare.pop()]) * (len(trained) + language_model.TOPICS) - 1
+    assert math.isclose(size, sum(letter(i) == "z" for i in trained), abs_tol=0.01)
+
+
+def test_attention_trains_on_every_text(spark):
+    ids = [i for i in range(20) if zlib.crc32(str(i).encode()) % 10][:8]
+    rows = [(i, " ".join(f"{'abcd'[n % 4]}{chr(101 + k)}" for k in range(20)) if n else "") for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    file = language_model.vocabulary(spark, None)
+    share = spark.sparkContext.broadcast
+    corpus = language_model._gather(language_model._word_counts(docs, share(language_model._topics(docs))), file)[0]
+    follow = language_model._trained(docs, file, share(corpus)).follow
+    assert (np.abs(follow).max(1) > 0).sum() > 10
