@@ -48,6 +48,8 @@ ONES = np.ones((2 * STRIDE, 1), np.float32)
 
 #: Columns with a word's count in each topic.
 TIMES = [f"t{i}" for i in range(TOPICS)]
+#: Columns with the probability of each topic at a word.
+EXPECTED = [f"p{i}" for i in range(TOPICS)]
 
 
 @dataclass
@@ -163,6 +165,7 @@ class Corpus:
     words: np.ndarray  # sorted hashes of listed words
     counts: np.ndarray
     by_topic: np.ndarray
+    topic_tokens: np.ndarray
     tokens: int
     distinct: int
     ends: np.ndarray  # documents of each topic
@@ -403,10 +406,11 @@ def _gather(counts: DataFrame, file) -> tuple[Corpus, DataFrame]:
     return Corpus(
         bucket=bucket, spelled=single / single.sum(1, keepdims=True), pairs=pair[order], pair_share=(table["n"].to_numpy() / (seen + kinds)[first])[order],
         rest=np.where(seen > 0, kinds / np.maximum(seen + kinds, 1), 1.0), words=common["key"].to_numpy().view(np.uint64)[place], counts=common["n"].to_numpy()[place],
-        by_topic=np.array([common[t].to_numpy() for t in TIMES]).T[place] / np.maximum(by_topic, 1), tokens=tokens, distinct=row[0] - (tokens == 0),
+        by_topic=np.array([common[t].to_numpy() for t in TIMES]).T[place] / np.maximum(by_topic, 1), topic_tokens=np.maximum(by_topic, 1), tokens=tokens,
+        distinct=row[0] - (tokens == 0),
         ends=np.array([x or 0 for x in row[2 + TOPICS :]]), ends_by_topic=np.array([x or 0 for x in row[2 + TOPICS :]]) / np.maximum(by_topic, 1),
         new=min(0.5, max(0.01, row[1] / max(1, tokens))),
-    ), words.select("key", "n")
+    ), words.select("key", "n", *TIMES)
 
 
 def _next_words(texts: Texts, words: tuple[np.ndarray, np.ndarray], row: np.ndarray, encoder: WordIds, corpus: Corpus) -> tuple[np.ndarray, ...]:
@@ -503,26 +507,36 @@ def text_scores(documents: DataFrame, vocabulary_path: str | None = None, id_col
                 for at in range(0, len(x), BATCH):
                     part = slice(at, at + BATCH)
                     topic[place[part]] = attention.forward(x[part])[0]
-                whole = np.log10(np.einsum("ij,ij->i", topic[word_at], likely))
+                whole = np.zeros(len(hashes))
+                whole[known] = np.log10(np.einsum("ij,ij->i", topic[word_at[known]], likely[known]))
                 ending = np.log10((topic[end_at] * likelihood[end_at]).sum(1))
                 base = np.where(known, listed[found], 0) if len(listed) else np.zeros(len(hashes))
+                # Words that are not listed wait for their counts, with their spelling and the topics expected there.
                 others = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=count))])
+                waiting = pa.StructArray.from_arrays(
+                    [pa.array(hashes[~known].view(np.int64)), pa.array(likely[~known, 0]), *map(pa.array, np.ascontiguousarray(topic[word_at[~known]].T))],
+                    names=["key", "spelled", *EXPECTED],
+                )
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, count), pa.array(held_out[texts.first : texts.first + count]), pa.array(size + 1),
                      pa.array(np.bincount(row, known, count).astype(np.int64) + int(shared.tokens > 0)),
                      pa.array(np.bincount(row, base, count) + base_end), pa.array(np.bincount(row, whole, count) + ending),
-                     pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(hashes[~known].view(np.int64)))],
+                     pa.ListArray.from_arrays(pa.array(others, pa.int32()), waiting)],
                     names=[id_col, "held_out", "n_tokens", "known", "base", "score", "others"],
                 )
 
     id_type = documents.schema[id_col].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"`{id_col}` {id_type}, held_out boolean, n_tokens long, known long, base double, score double, others array<long>")
+    waiting = f"array<struct<key:long,spelled:double,{','.join(f'{p}:float' for p in EXPECTED)}>>"
+    scored = rows.mapInArrow(score, f"`{id_col}` {id_type}, held_out boolean, n_tokens long, known long, base double, score double, others {waiting}")
     scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
     total = gathered.tokens + 0.1 * (gathered.distinct + 1)
-    others = scored.select("_row", F.explode("others").alias("key")).join(counts, "key", "left").groupBy("_row").agg(
-        F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total))).alias("rest")
+    seen = sum(F.col(p) * F.col(t) * float((1 - gathered.new) / n) for p, t, n in zip(EXPECTED, TIMES, gathered.topic_tokens, strict=True))
+    others = scored.select("_row", F.inline("others")).join(counts, "key", "left").groupBy("_row").agg(
+        F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total))).alias("rest"),
+        F.sum(F.log10(F.col("spelled") + F.coalesce(seen, F.lit(0.0)))).alias("rest_score"),
     )
     return scored.drop("others").join(others, "_row", "left").select(
         id_col, "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(gathered.tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score",
+        F.lit(gathered.tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rest_score", F.lit(0.0))).alias("score"),
     )

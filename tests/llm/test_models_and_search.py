@@ -104,3 +104,16 @@ def test_attention_trains_on_every_text(spark):
     corpus = language_model._gather(language_model._word_counts(docs, share(language_model._topics(docs))), file)[0]
     follow = language_model._trained(docs, file, share(corpus)).follow
     assert (np.abs(follow).max(1) > 0).sum() > 10
+
+
+def test_unlisted_words_score_by_their_counts(spark, monkeypatch):
+    pick = random.Random(8)
+    rows = [(i, " ".join("abcd"[i % 4] + str(int(pick.expovariate(0.05))) for _ in range(50))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # The same attention for both, since it learns from listed words.
+    monkeypatch.setattr(language_model, "_trained", lambda *_: language_model.Attention.new())
+    scores = lambda: {r.doc_id: r.score for r in language_model.text_scores(docs).collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "LISTED_WORDS", 20)
+    short = scores()
+    assert all(math.isclose(whole[i], short[i], rel_tol=1e-5) for i in whole)
