@@ -566,9 +566,9 @@ def ner_model_profile(spark: SparkSession, folder: str, factory=None, sample_siz
 
 
 def isolate_errors(
-    spark: SparkSession, folder: str, factory=None, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+    spark: SparkSession, folder: str, factory=None, pattern: str = CRM_PATTERN, sample_size: int | None = None
 ) -> DataFrame:
-    """Tag sampled CRM cells and count per column the cells whose analysis failed.
+    """Tag all CRM cells, or those of ``sample_size`` rows a table, and count per column the cells whose analysis failed.
 
     A text on which the model (``factory``, by default the name list) raises gets
     no detections and is counted, while the scan goes on.
@@ -581,10 +581,10 @@ def isolate_errors(
 
 
 def custom_recognizer(
-    spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, sample_size: int | None = C.SAMPLE_SIZE
+    spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, sample_size: int | None = None
 ) -> DataFrame:
-    """Profile of sampled CRM cells with a user's identity-card detector beside the built-in ones."""
+    """Profile of all CRM cells, or those of ``sample_size`` rows a table, with a user's identity-card detector beside the built-in ones."""
     from piilens.plans.custom import identity_card_recognizer
 
     cells = sample_cells(spark, folder, pattern, sample_size)
-    return P.profile(cells, full_recognizers(spark, extra=[identity_card_recognizer()]))
+    return P.profile(cells, full_recognizers(spark, extra=[identity_card_recognizer()]), distinct=sample_size is None)

@@ -49,3 +49,10 @@ def test_urls_end_at_any_white_space(spark):
 
 def test_long_texts_are_analysed(spark, sf0001):
     assert jobs.isolate_errors(spark, sf0001).agg(F.sum("failed_count")).first()[0] == 0
+
+
+def test_failures_and_own_detectors_cover_every_row(spark, sf0001):
+    cells = jobs.unpivot_strings(spark, sf0001).where("string_value is not null").count()
+    assert jobs.isolate_errors(spark, sf0001).agg(F.sum("value_count")).first()[0] == cells
+    assert jobs.custom_recognizer(spark, sf0001).collect() == jobs.custom_recognizer(spark, sf0001, sample_size=None).collect()
+    assert jobs.custom_recognizer(spark, sf0001).collect() != jobs.custom_recognizer(spark, sf0001, sample_size=100).collect()
