@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piilens.llm import chat, decontaminate, language_model, near_copies, packing, repeats, search, secrets, token_counts, toxicity
+from piilens.llm import chat, clusters, decontaminate, language_model, near_copies, packing, repeats, search, secrets, token_counts, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -96,3 +96,11 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document's text is under a language model of the corpus."""
     return language_model.text_scores(read(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with how tight each is."""
+    centroid = F.concat_ws(",", F.transform("centroid", lambda x: x.cast("string")))
+    return clusters.clusters(read(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256")
+    )
