@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piilens.llm import chat, clusters, decontaminate, language_model, near_copies, packing, repeats, search, secrets, token_counts, toxicity
+from piilens.llm import chat, clusters, decontaminate, language_model, near_copies, packing, personal_data, repeats, search, secrets, token_counts, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -104,3 +104,24 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.clusters(read(spark, folder, "embeddings")).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256")
     )
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by patterns and by a model that has learned from reviewed service tickets."""
+    labels = read(spark, folder, "ticket_labels").groupBy("ticket_id").agg(F.collect_list(
+        F.struct(F.col("entity_type").alias("label"), F.col("start_pos").alias("start"), F.col("end_pos").alias("end"))
+    ).alias("spans"))
+    labels = labels.withColumn("spans", F.filter("spans", lambda s: s["label"].isNotNull() & s["start"].isNotNull() & s["end"].isNotNull()))
+    reviewed = read(spark, folder, "service_tickets").join(labels, "ticket_id").select(F.col("body").alias("text"), "spans")
+    documents = read(spark, folder, "documents")
+    found = personal_data.personal_spans(documents, personal_data.fit_tagger(reviewed, documents))
+
+    kinds = [kind.name for kind in personal_data.KINDS]
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(F.array(*map(F.lit, kinds)), s["kind"]), s["start"].cast("string"), s["end"].cast("string")
+    )))
+    fixed = F.filter("spans", lambda s: ~s["learned"])
+    return found.select(
+        "doc_id", *(F.size(F.filter(fixed, lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(kinds)),
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
