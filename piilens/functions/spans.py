@@ -8,6 +8,8 @@ earlier gaps and matches. ``length`` counts code points, so an emoji counts one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,17 +25,17 @@ SPAN_TYPE = T.ArrayType(
 )
 
 
-def match_spans(text: Column, pattern: str) -> Column:
-    """``array<struct<start, end, text>>`` of the matches of ``pattern`` in ``text``.
+#: Matches folded at once. A fold copies its list for every match, so long lists are folded in pieces.
+PIECE = 512
 
-    Offsets are 0-based code points, end exclusive; a null text gives null.
-    Each regex runs once per text: one fold walks the gaps and matches in
-    order, carrying the running offset.
-    """
-    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    gaps = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(gaps.alias("g"), matches.alias("m"))
-    start = F.struct(F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("spans"))
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _fold(pairs: Column, start: Column) -> Column:
+    """Spans of gaps and matches laid end to end from offset ``start``."""
 
     def step(acc: Column, x: Column) -> Column:
         begin = acc["pos"] + F.length(x["g"])
@@ -42,4 +44,24 @@ def match_spans(text: Column, pattern: str) -> Column:
         spans = F.when(x["m"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span)))
         return F.struct(end.alias("pos"), spans.alias("spans"))
 
-    return F.aggregate(pairs, start, step, lambda acc: acc["spans"])
+    return F.aggregate(pairs, F.struct(start.alias("pos"), F.array().cast(SPAN_TYPE).alias("spans")), step, lambda acc: acc["spans"])
+
+
+def _fold_pieces(pairs: Column) -> Column:
+    """The same for long lists: piece lengths give each piece its offset, and pieces are folded one by one."""
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / PIECE).cast("int")), lambda i: F.slice(pairs, i * PIECE + 1, F.lit(PIECE)))
+    length = lambda piece: F.aggregate(piece, F.lit(0), lambda n, x: n + F.length(x["g"]) + F.coalesce(F.length(x["m"]), F.lit(0)))
+    starts = lambda parts: F.aggregate(parts, F.array(F.lit(0)), lambda acc, piece: F.concat(acc, F.array(F.get(acc, F.size(acc) - 1) + length(piece))))
+    return bound(pieces, lambda parts: bound(starts(parts), lambda at: F.flatten(F.transform(parts, lambda piece, i: _fold(piece, F.get(at, i))))))
+
+
+def match_spans(text: Column, pattern: str) -> Column:
+    """``array<struct<start, end, text>>`` of the matches of ``pattern`` in ``text``.
+
+    Offsets are 0-based code points, end exclusive; a null text gives null.
+    Each regex runs once per text, and time grows with the number of matches.
+    """
+    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    gaps = F.split(text, pattern, -1)
+    pairs = F.arrays_zip(gaps.alias("g"), matches.alias("m"))
+    return bound(pairs, lambda p: F.when(F.size(p) > PIECE, _fold_pieces(p)).otherwise(_fold(p, F.lit(0))))

@@ -461,6 +461,23 @@ def finding_evidence(spark: SparkSession, folder: str, k: int = 20) -> DataFrame
     return commonest_texts(unpivot_strings(spark, folder), *_span_detectors(spark), k=k)
 
 
+def redact_tables(spark: SparkSession, folder: str, pattern: str = CRM_PATTERN, target: str = "piilens_redacted") -> DataFrame:
+    """Write a copy of each table of ``pattern`` with all detected personal data replaced by its type, and return the copies' cells.
+
+    Copies go to database ``target`` as ``<schema>__<table>``; the source tables are only read.
+    """
+    from piilens.plans.redaction import redacted
+
+    mount_crm(spark, folder)
+    detectors = _span_detectors(spark)
+    cells = []
+    for ref in resolve_tables(spark, pattern):
+        copy = P.save_table(redacted(spread(read_table(spark, ref)), *detectors), f"{target}.{ref.schema}__{ref.table}")
+        cells.append(C.melt_strings(copy, ref))
+    found = C.union_all(c for c in cells if c is not None)
+    return found if found is not None else C.empty_cells(spark)
+
+
 def ner_by_language(spark: SparkSession, folder: str, languages=None) -> DataFrame:
     """Each ticket tagged with its language's name list; tickets without one are marked."""
     from piilens.plans.spans import spans_by_language

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piilens.functions import checks
-from piilens.functions.spans import SPAN_TYPE, match_spans
+from piilens.functions.spans import SPAN_TYPE, bound, match_spans
 
 
 def match_spans_type():
@@ -184,16 +184,22 @@ def first_chars(terms: Sequence[str]) -> str:
 # Built-in pattern recognizers.
 
 # The local part is possessive: '@' is not in its class, so giving characters
-# back could never let the '@' match elsewhere, and it avoids backtracking.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# back could never let the '@' match elsewhere. For the same reason a match can
+# only start where a run of its letters does, or where the last match ended.
+_LOCAL = r"[A-Za-z0-9._%+-]"
+EMAIL_PATTERN = r"(?:(?<!" + _LOCAL + r")|\G)" + _LOCAL + r"++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 # Every pattern below starts with a one-character lookahead for what a match
 # must begin with, so most positions are rejected before the lookbehind runs.
+# Digit groups that something else follows directly are no number from any of
+# their groups on. They are matched together with that character, so that they
+# are read once, and dropped by the validator.
 PHONE_PATTERN = (
     r"(?=[+(0-9])(?<![" + WORD + r"+\-])"
-    r"(?:\+\d{1,3} )?(?:\(\d+\) )?"
+    r"(?:(?:\+\d{1,3} )?(?:\(\d+\) )?"
     r"\d++(?:[ -]\d++)*+"
     r"(?![" + WORD + r"+\-])"
+    r"|\d++(?:[ -]\d++)*+[" + WORD + r"+\-])"
 )
 
 # Runs of free-standing digit groups; card numbers are looked for inside them.
@@ -249,7 +255,7 @@ MEDICAL_LICENSE_PATTERN = r"(?=[A-Z])(?<![" + WORD + r"])[A-Z]{2}\d{7}(?![" + WO
 
 def _phone_ok(m: Column) -> Column:
     n = F.length(checks.digits_only(m))
-    return (F.length(m) >= 8) & n.between(8, 15) & ~m.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    return (F.length(m) >= 8) & n.between(8, 15) & m.rlike("[0-9]$") & ~m.rlike(r"^\d{4}-\d{2}-\d{2}$")
 
 
 def _card_ok(m: Column) -> Column:
@@ -259,22 +265,28 @@ def _card_ok(m: Column) -> Column:
 
 def _cards_inside(run: Column) -> Column:
     """Card numbers among a run's digit groups: leftmost first, each of as many groups as possible."""
-    groups = F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), 0)  # with the separator before each
-    start = F.struct(F.lit(1).alias("free"), F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("spans"))
+    return bound(F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), 0), _cards_of_groups)  # with the separator before each
 
-    def step(acc: Column, i: Column) -> Column:
+
+def _cards_of_groups(groups: Column) -> Column:
+    start = F.struct(F.lit(1).alias("at"), F.lit(1).alias("free"), F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("spans"))
+
+    def step(acc: Column, group: Column) -> Column:
+        i = acc["at"]
         begin = acc["pos"] + F.when(i > 1, 1).otherwise(0)
         sizes = F.sequence(F.least(F.lit(19), F.size(groups) - i + 1), F.lit(1), F.lit(-1))
         numbers = F.transform(sizes, lambda n: F.regexp_replace(F.array_join(F.slice(groups, i, n), ""), r"^[ -]", ""))
         card = F.when(i >= acc["free"], F.get(F.filter(numbers, _card_ok), F.lit(0)))
-        span = F.struct(begin.cast("int").alias("start"), (begin + F.length(card)).cast("int").alias("end"), card.alias("text"))
-        return F.struct(
+        return bound(card, lambda card: F.struct(
+            (i + 1).alias("at"),
             F.when(card.isNull(), acc["free"]).otherwise(i + F.size(F.split(card, "[ -]"))).alias("free"),
-            (acc["pos"] + F.length(F.element_at(groups, i))).alias("pos"),
-            F.when(card.isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span))).alias("spans"),
-        )
+            (acc["pos"] + F.length(group)).alias("pos"),
+            F.when(card.isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(
+                F.struct(begin.cast("int").alias("start"), (begin + F.length(card)).cast("int").alias("end"), card.alias("text"))
+            ))).alias("spans"),
+        ))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda acc: acc["spans"])
+    return F.aggregate(groups, start, step, lambda acc: acc["spans"])
 
 
 EMAIL = PatternRecognizer("detect_email", "EMAIL_ADDRESS", "1.00", EMAIL_PATTERN, guard="@")
@@ -301,7 +313,7 @@ PATTERN_RECOGNIZERS: tuple[PatternRecognizer, ...] = (
 
 # The four plain patterns of the contact scan: no validators, no boundaries.
 CONTACT_PATTERNS: tuple[PatternRecognizer, ...] = (
-    PatternRecognizer("email", "EMAIL_ADDRESS", "1.00", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"),
+    PatternRecognizer("email", "EMAIL_ADDRESS", "1.00", EMAIL_PATTERN),
     PatternRecognizer("ip", "IP_ADDRESS", "0.60", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
     PatternRecognizer("url", "URL", "0.60", r"https?://[^ <>]+"),
     PatternRecognizer("phone", "PHONE_NUMBER", "0.40", r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}"),
