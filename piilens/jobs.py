@@ -211,6 +211,13 @@ def pii_profile_context_boost(spark: SparkSession, folder: str, boost: str | Non
     return P.profile(cells, full_recognizers(spark), boost=boost)
 
 
+def pii_profile_near_words(spark: SparkSession, folder: str, boost: str = "0.35", window: int = 5) -> DataFrame:
+    """Profile of every row where a finding scores higher when words just before it support it."""
+    from piilens.plans.near_words import near_words_profile
+
+    return near_words_profile(unpivot_strings(spark, folder), full_recognizers(spark), boost, window)
+
+
 def cell_entity_scores(spark: SparkSession, folder: str, threshold: str | None = "0.1") -> DataFrame:
     """Best score per entity type of every sampled CRM cell."""
     mount_crm(spark, folder)

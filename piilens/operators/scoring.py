@@ -29,7 +29,9 @@ def detections(cells: DataFrame, results: str = "results") -> DataFrame:
     return found.where(F.col("entity_type").isNotNull())
 
 
-def entity_aggregates(cells: DataFrame, results: str = "results", weight: str | None = None) -> DataFrame:
+def entity_aggregates(
+    cells: DataFrame, results: str = "results", weight: str | None = None, counted: str | None = None
+) -> DataFrame:
     """Per column and entity type: hits, best score, exact score sum and denominator.
 
     One pass over the cells: every non-null cell also emits a counting entry
@@ -37,9 +39,12 @@ def entity_aggregates(cells: DataFrame, results: str = "results", weight: str |
     per-type sums and the column's non-null cell count. Only one small row
     per column and type leaves each task. ``weight`` names a column of cell
     multiplicities (distinct values with their counts); it defaults to 1.
+    ``counted`` names a yes-or-no field of the results whose hits are counted
+    as ``<counted>_count``.
     """
     w = F.col(weight) if weight else F.lit(1).cast("long")
-    counter = F.array(F.struct(F.lit(None).cast("string").alias("entity_type"), F.lit(None).cast(SCORE_TYPE).alias("score")))
+    flag = [F.lit(None).cast("boolean").alias(counted)] if counted else []
+    counter = F.array(F.struct(F.lit(None).cast("string").alias("entity_type"), F.lit(None).cast(SCORE_TYPE).alias("score"), *flag))
     exploded = cells.where(F.col("string_value").isNotNull()).select(
         *KEY, w.alias("_w"), F.inline_outer(F.concat(F.col(results), counter))
     )
@@ -47,6 +52,7 @@ def entity_aggregates(cells: DataFrame, results: str = "results", weight: str |
         F.sum("_w").alias("value_count"),
         F.max("score").alias("max_dec"),
         F.sum(F.col("score") * F.col("_w")).alias("sum_dec"),
+        *([F.sum(F.when(F.col(counted), F.col("_w")).otherwise(0)).alias(f"{counted}_count")] if counted else []),
     )
     by_column = Window.partitionBy(*KEY)
     with_denominator = agg.withColumn(
