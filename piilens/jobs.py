@@ -8,7 +8,7 @@ are mounted as ``local.crm_silver``, the scan's configuration tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from piilens.operators import detectors as D
@@ -16,7 +16,7 @@ from piilens.operators import ner
 from piilens.operators.scoring import aggregate_report, detections, entity_aggregates, sort_summary, summary
 from piilens.plans import profiles as P
 from piilens.sources import cells as C
-from piilens.session import materialize, spread
+from piilens.session import materialize, scratch_path, spread
 from piilens.sources.catalog import mount_folder, read_table, resolve_tables, string_column_inventory as inventory
 
 CATALOG = "local"
@@ -211,6 +211,14 @@ def pii_profile_context_boost(spark: SparkSession, folder: str, boost: str | Non
     return P.profile(cells, full_recognizers(spark), boost=boost)
 
 
+def pii_profile_incremental(spark: SparkSession, folder: str, state: str | None = None, pattern: str = CRM_PATTERN) -> DataFrame:
+    """The full-scan profile, kept current: of files that an earlier run with the same ``state`` folder has seen, nothing is read."""
+    from piilens.plans.incremental import incremental_profile
+
+    mount_crm(spark, folder)
+    return incremental_profile(spark, pattern, full_recognizers(spark), state or scratch_path(spark, "profile-files"))
+
+
 def pii_profile_near_words(spark: SparkSession, folder: str, boost: str = "0.35", window: int = 5) -> DataFrame:
     """Profile of every row where a finding scores higher when words just before it support it."""
     from piilens.plans.near_words import near_words_profile
@@ -559,30 +567,33 @@ def tagger_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return compare_taggers(stored.join(tickets, "ticket_id", "left_semi"), listed, "ticket_id")
 
 
-def ner_tagger_inference(spark: SparkSession, folder: str, factory=None) -> DataFrame:
+def ner_tagger_inference(spark: SparkSession, folder: str, factory=None, failures: Observation | None = None) -> DataFrame:
     """A named-entity model over ticket bodies, loaded once per worker: spans with offsets and confidence.
 
-    Without a ``factory`` of your own, the model is trained on the names stored for the tickets.
+    Without a ``factory`` of your own, the model is trained on the names stored for the tickets. ``failures``
+    learns how many texts it failed on.
     """
     from piilens.plans.spans import raw_spans, span_text
 
     tickets = _tickets(spark, folder)
-    spans = raw_spans(tickets, ["ticket_id", "body"], "body", factory or _trained_tagger(tickets))
+    spans = raw_spans(tickets, ["ticket_id", "body"], "body", factory or _trained_tagger(tickets), failures)
     return spans.select(
         "ticket_id", "label", "start", "end", "score", span_text(F.col("body"), F.col("start"), F.col("end")).alias("text")
     )
 
 
-def ner_model_profile(spark: SparkSession, folder: str, factory=None, sample_size: int | None = C.SAMPLE_SIZE) -> DataFrame:
+def ner_model_profile(
+    spark: SparkSession, folder: str, factory=None, sample_size: int | None = C.SAMPLE_SIZE, failures: Observation | None = None
+) -> DataFrame:
     """Profile of CRM cells with a named-entity model as the only detector.
 
     ``sample_size=None`` reads every row. Without a ``factory`` of your own, the
-    model is trained on the names stored for the tickets.
+    model is trained on the names stored for the tickets. ``failures`` learns how many cells it failed on.
     """
     tickets = _tickets(spark, folder)
     cells = sample_cells(spark, folder, sample_size=sample_size)
     factory = factory or _trained_tagger(tickets)
-    return sort_summary(summary(P.tagger_profile_aggregates(cells, factory)))
+    return sort_summary(summary(P.tagger_profile_aggregates(cells, factory, failures=failures)))
 
 
 # ---------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,6 +70,10 @@ class Recognizer:
     def spans(self, text: Column) -> Column:
         raise NotImplementedError
 
+    def error(self, text: Column) -> Column | None:
+        """Why a text could not be analysed, null if it was; ``None`` for a detector that cannot fail."""
+        return None
+
 
 def entries_from_spans(spans: Column, entity_types: Sequence[str]) -> list[Entry]:
     """Presence and best score per type, derived from a span array."""
@@ -443,12 +448,19 @@ class TaggedNames(Recognizer):
     def entries(self, text: Column) -> list[Entry]:
         return entries_from_spans(self.spans(text), self.entity_types)
 
-    def spans(self, text: Column) -> Column:
+    @cached_property
+    def _tagger(self):
         from piilens.operators.ner import tagger_udf
 
+        return tagger_udf(self.factory)
+
+    def error(self, text: Column) -> Column:
+        return self._tagger(text)["error"]
+
+    def spans(self, text: Column) -> Column:
         mapping = F.create_map(*[x for k, v in self.label_types for x in (F.lit(k), F.lit(v))])
         typed = F.transform(
-            tagger_udf(self.factory)(text)["spans"],
+            self._tagger(text)["spans"],
             lambda s: F.struct(
                 F.try_element_at(mapping, s["label"]).alias("entity_type"),
                 s["start"].alias("start"),

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -307,6 +307,20 @@ def tagger_udf(factory, with_language: bool = False):
     return run
 
 
+def observe_failures(df: DataFrame, failures: Observation | None, error: Column, weight: Column | None = None) -> DataFrame:
+    """``df`` unchanged; while it is computed, ``failures`` learns how many cells a tagger failed on.
+
+    After the first action ``failures.get`` holds ``failed_count`` and ``error``,
+    one of the messages. This costs no further pass over the data.
+    """
+    if failures is None:
+        return df
+    cells = F.lit(1).cast("long") if weight is None else weight
+    return df.observe(
+        failures, F.coalesce(F.sum(F.when(error.isNotNull(), cells)), F.lit(0).cast("long")).alias("failed_count"), F.min(error).alias("error")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Name lists from a terms table.
 

@@ -6,6 +6,7 @@ edge compares exactly; only the reported ``score`` is a double.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,10 +30,10 @@ def detections(cells: DataFrame, results: str = "results") -> DataFrame:
     return found.where(F.col("entity_type").isNotNull())
 
 
-def entity_aggregates(
-    cells: DataFrame, results: str = "results", weight: str | None = None, counted: str | None = None
+def mergeable_aggregates(
+    cells: DataFrame, results: str = "results", weight: str | None = None, counted: str | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per column and entity type: hits, best score, exact score sum and denominator.
+    """Per column and entity type: hits, best score and exact score sum; a null type counts the non-null cells.
 
     One pass over the cells: every non-null cell also emits a counting entry
     with a null entity type, so the same partial aggregation gives both the
@@ -40,26 +41,42 @@ def entity_aggregates(
     per column and type leaves each task. ``weight`` names a column of cell
     multiplicities (distinct values with their counts); it defaults to 1.
     ``counted`` names a yes-or-no field of the results whose hits are counted
-    as ``<counted>_count``.
+    as ``<counted>_count``. With more columns in ``by``, such as the data file,
+    their parts can be merged later (:func:`merged_aggregates`).
     """
     w = F.col(weight) if weight else F.lit(1).cast("long")
     flag = [F.lit(None).cast("boolean").alias(counted)] if counted else []
     counter = F.array(F.struct(F.lit(None).cast("string").alias("entity_type"), F.lit(None).cast(SCORE_TYPE).alias("score"), *flag))
     exploded = cells.where(F.col("string_value").isNotNull()).select(
-        *KEY, w.alias("_w"), F.inline_outer(F.concat(F.col(results), counter))
+        *by, *KEY, w.alias("_w"), F.inline_outer(F.concat(F.col(results), counter))
     )
-    agg = exploded.groupBy(*KEY, "entity_type").agg(
+    return exploded.groupBy(*by, *KEY, "entity_type").agg(
         F.sum("_w").alias("value_count"),
         F.max("score").alias("max_dec"),
         F.sum(F.col("score") * F.col("_w")).alias("sum_dec"),
         *([F.sum(F.when(F.col(counted), F.col("_w")).otherwise(0)).alias(f"{counted}_count")] if counted else []),
     )
-    by_column = Window.partitionBy(*KEY)
-    with_denominator = agg.withColumn(
-        "sampled_rows_count",
-        F.max(F.when(F.col("entity_type").isNull(), F.col("value_count"))).over(by_column),
+
+
+def merged_aggregates(parts: DataFrame) -> DataFrame:
+    """One aggregate per column and type from those of parts of the cells."""
+    return parts.groupBy(*KEY, "entity_type").agg(
+        F.sum("value_count").alias("value_count"), F.max("max_dec").alias("max_dec"), F.sum("sum_dec").alias("sum_dec")
     )
-    return with_denominator.where(F.col("entity_type").isNotNull())
+
+
+def with_denominators(aggs: DataFrame) -> DataFrame:
+    """Moves each column's count of non-null cells from its row without a type to the other rows."""
+    by_column = Window.partitionBy(*KEY)
+    counted = F.max(F.when(F.col("entity_type").isNull(), F.col("value_count"))).over(by_column)
+    return aggs.withColumn("sampled_rows_count", counted).where(F.col("entity_type").isNotNull())
+
+
+def entity_aggregates(
+    cells: DataFrame, results: str = "results", weight: str | None = None, counted: str | None = None
+) -> DataFrame:
+    """Per column and entity type: hits, best score, exact score sum and denominator, from one pass over the cells."""
+    return with_denominators(mergeable_aggregates(cells, results, weight, counted))
 
 
 def with_scores(aggs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from piilens.operators import detectors as D
@@ -102,12 +102,21 @@ def score_cells(
     threshold: str | None = "0.1",
     boost: str | None = None,
     text_mode: str = "context",
+    failures: Observation | None = None,
 ) -> DataFrame:
-    """Adds ``results``: the best score per entity type of each cell's analysis text."""
+    """Adds ``results``: the best score per entity type of each cell's analysis text.
+
+    A cell on which a tagger fails has no detections of that tagger; give
+    ``failures`` to learn how many there were (:func:`piilens.operators.ner.observe_failures`).
+    """
     text = analysis_text(cells, text_mode)
-    return cells.withColumn(
-        "results", D.cell_results(text, recognizers, threshold, boost, F.col("column_name"))
-    )
+    results = D.cell_results(text, recognizers, threshold, boost, F.col("column_name")).alias("results")
+    errors = [e for r in recognizers if (e := r.error(text)) is not None]
+    if failures is None:
+        return cells.select(*cells.columns, results)
+    scored = cells.select(*cells.columns, results, F.coalesce(*errors, F.lit(None).cast("string")).alias("_error"))
+    weight = F.col("w") if "w" in cells.columns else None
+    return ner.observe_failures(scored, failures, F.col("_error"), weight).drop("_error")
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -130,12 +139,13 @@ def profile_aggregates(
     boost: str | None = None,
     text_mode: str = "context",
     distinct: bool = False,
+    failures: Observation | None = None,
 ) -> DataFrame:
     """Per column and type aggregates; ``distinct`` detects each distinct value once, weighted."""
     if distinct:
-        scored = score_cells(distinct_cells(cells), recognizers, threshold, boost, text_mode)
+        scored = score_cells(distinct_cells(cells), recognizers, threshold, boost, text_mode, failures)
         return entity_aggregates(scored, weight="w")
-    return entity_aggregates(score_cells(cells, recognizers, threshold, boost, text_mode))
+    return entity_aggregates(score_cells(cells, recognizers, threshold, boost, text_mode, failures))
 
 
 def profile(cells: DataFrame, recognizers: Sequence[D.Recognizer], **kw) -> DataFrame:
@@ -185,9 +195,12 @@ def tagger_profile_aggregates(
     factory,
     text_mode: str = "context",
     entities: Sequence[str] | None = None,
+    failures: Observation | None = None,
 ) -> DataFrame:
     """Profile aggregates with a tagger (a model) as the only detector.
 
+    ``failures`` learns how many cells the tagger failed on.
+
     Each distinct analysis text is tagged once and weighted by its count, so
     repeated values cost one model call; texts travel to the Python workers in
     Arrow batches.
@@ -200,6 +213,7 @@ def tagger_profile_aggregates(
         .agg(F.count(F.lit(1)).alias("w"))
     )
     tagged = distinct.withColumn("tagged", ner.tagger_udf(factory)(F.col("text")))
+    tagged = ner.observe_failures(tagged, failures, F.col("tagged.error"), F.col("w"))
     spans = tagged.select(*KEY, "string_value", "w", F.explode_outer("tagged.spans").alias("s"))
     spans = spans.select(*KEY, "string_value", "w", "s.label", "s.score")
     normal = ner.normalize_spans(spans.where(F.col("label").isNotNull()), entities)
