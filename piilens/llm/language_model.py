@@ -16,6 +16,7 @@ parameters of the tasks.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,6 +24,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ LISTED_WORDS = 200_000
 LISTED_PAIRS = 400_000
 #: The words that tell topics apart, and how many different ones a document has from which a topic may start.
 TOPIC_WORDS, START_WORDS = 2000, 20
+#: The share of new words that is kept for spelling them byte by byte.
+BYTEWISE = 0.001
 #: Windows worked on at once; their arrays then fit the processor cache.
 BATCH = 128
 #: How far each input of a window lies before each prediction; negative for later ones, which are masked.
@@ -107,8 +111,11 @@ class Attention:
         for name, rows, part in (
             ("follow", new, slope), ("query", new, d_score @ k), ("key", x, d_score.transpose(0, 2, 1) @ q), ("value", x, weight.transpose(0, 2, 1) @ d_seen)
         ):
-            order = np.argsort(rows.ravel(), kind="stable")
-            which, begin = np.unique(rows.ravel()[order], return_index=True)
+            rows = rows.astype(np.uint16).ravel()  # short numbers sort faster
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            begin = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+            which = rows[begin]
             total = np.zeros_like(getattr(self, name))
             total[which] = np.add.reduceat(part.reshape(-1, part.shape[-1])[order], begin, axis=0)
             self._step(name, total, rate)
@@ -162,6 +169,7 @@ class Corpus:
     pairs: np.ndarray  # sorted pairs of subwords, with the share of the second after the first
     pair_share: np.ndarray
     rest: np.ndarray  # share left for other subwords after each subword
+    stop: np.ndarray  # chance that a word ends with each subword that can end one
     words: np.ndarray  # sorted hashes of listed words
     counts: np.ndarray
     by_topic: np.ndarray
@@ -172,17 +180,36 @@ class Corpus:
     ends_by_topic: np.ndarray
     new: float  # chance that the next word is a new one
 
-    def spelling(self, ids: np.ndarray, lengths: np.ndarray, encoder: WordIds) -> np.ndarray:
-        """The chance of each word as a sequence of subwords; 0 without any."""
+    def spelling(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, encoder: WordIds) -> np.ndarray:
+        """The natural log of the chance of each new word. The chances of all words there can be add up to at most 1.
+
+        A word is a chain of subwords that stops. Words that share their
+        subwords with others, such as those in capitals of other scripts, and
+        words that no chain makes likely, are spelled byte by byte.
+        """
+        ids, lengths = encoder.spans(texts, starts, ends)
         before = encoder.before(ids, lengths)
-        begin = (np.cumsum(lengths) - lengths)[lengths > 0]
         place, known = _found(self.pairs, before * encoder.size + ids)
         single = self.rest[before] * self.spelled[encoder.final[before].astype(int), ids]
-        logs = np.log(np.where(known, self.pair_share[place] if len(self.pairs) else 0, 0) + single)
-        out = np.zeros(len(lengths))
-        if len(begin):
-            out[lengths > 0] = np.exp(np.add.reduceat(logs, begin))
-        return out
+        goes_on = np.where(encoder.final & (np.arange(encoder.size) != encoder.start), 1 - self.stop, 1)
+        logs = np.log((np.where(known, self.pair_share[place] if len(self.pairs) else 0, 0) + single) * goes_on[before])
+        chain = np.full(len(lengths), -np.inf)
+        own = (lengths > 0) & _spelled_alone(texts, starts, ends)
+        last = np.cumsum(lengths)
+        total = np.concatenate([[0], np.cumsum(logs)])
+        chain[own] = total[last[own]] - total[(last - lengths)[own]] + np.log(self.stop[ids[last[own] - 1]])
+        return np.logaddexp(chain + np.log1p(-BYTEWISE), np.log(BYTEWISE) - (ends - starts + 1) * np.log(257))
+
+
+def _spelled_alone(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether a word's subwords, put together, give exactly that word, and so no other one."""
+    unusual = np.concatenate([[0], np.cumsum((texts.data >= 0x80) | (texts.data < 0x21))])
+    out = unusual[ends] == unusual[starts]
+    raw = texts.data.tobytes()
+    for i in np.flatnonzero(~out):
+        word = raw[starts[i] : ends[i]].decode()
+        out[i] = word == unicodedata.normalize("NFC", word).replace("Σ", "σ").lower() and not regex.search(r"[\s\x00-\x20]", word)
+    return out
 
 
 def _lowered(texts: Texts) -> Texts:
@@ -389,6 +416,8 @@ def _gather(counts: DataFrame, file) -> tuple[Corpus, DataFrame]:
     table = pairs.groupBy("first").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()
     after[:, table["first"].to_numpy()] = table["n"].to_numpy(), table["kinds"].to_numpy()
     seen, kinds = after
+    times = single.sum(0) - 0.02  # each subword in all words; what nothing follows ends a word
+    stop = (np.maximum(times - np.where(np.arange(encoder.size) == encoder.start, 0, seen), 0) + 0.5) / (times + 1)
     table = _commonest(pairs, LISTED_PAIRS).toArrow()
     first = table["first"].to_numpy()
     pair = first * encoder.size + table["second"].to_numpy()
@@ -405,7 +434,7 @@ def _gather(counts: DataFrame, file) -> tuple[Corpus, DataFrame]:
     tokens = int(by_topic.sum())
     return Corpus(
         bucket=bucket, spelled=single / single.sum(1, keepdims=True), pairs=pair[order], pair_share=(table["n"].to_numpy() / (seen + kinds)[first])[order],
-        rest=np.where(seen > 0, kinds / np.maximum(seen + kinds, 1), 1.0), words=common["key"].to_numpy().view(np.uint64)[place], counts=common["n"].to_numpy()[place],
+        rest=np.where(seen > 0, kinds / np.maximum(seen + kinds, 1), 1.0), stop=stop, words=common["key"].to_numpy().view(np.uint64)[place], counts=common["n"].to_numpy()[place],
         by_topic=np.array([common[t].to_numpy() for t in TIMES]).T[place] / np.maximum(by_topic, 1), topic_tokens=np.maximum(by_topic, 1), tokens=tokens,
         distinct=row[0] - (tokens == 0),
         ends=np.array([x or 0 for x in row[2 + TOPICS :]]), ends_by_topic=np.array([x or 0 for x in row[2 + TOPICS :]]) / np.maximum(by_topic, 1),
@@ -419,7 +448,8 @@ def _next_words(texts: Texts, words: tuple[np.ndarray, np.ndarray], row: np.ndar
     Returns the windows' inputs, the places that they predict, which of these
     are real, the places of words and of ends, the likelihood of each word under
     each topic, an array for that of whatever starts at each place (filled for
-    ends), and each word's hash, its place in the word list and whether it is there.
+    ends), and each word's hash, its place in the word list, whether it is there,
+    and the natural log of its likelihood as a new word.
     """
     starts, ends = words
     ids, lengths = encoder.spans(texts, starts, ends)
@@ -431,14 +461,15 @@ def _next_words(texts: Texts, words: tuple[np.ndarray, np.ndarray], row: np.ndar
     one = np.zeros(len(distinct), np.int64)
     one[which] = np.arange(len(which))
     found, known = _found(corpus.words, distinct)
-    spelled = corpus.spelling(*encoder.spans(texts, starts[one], ends[one]), encoder)
-    likely = corpus.new * np.maximum(spelled, 0.1 / (corpus.tokens + 1) ** 2)[:, None] + np.zeros(TOPICS)
+    new_end = 1 / (corpus.tokens + 2)  # of the chance of something new, what goes to an end
+    spelled = corpus.spelling(texts, starts[one], ends[one], encoder) + np.log(corpus.new * (1 - new_end))
+    likely = np.exp(spelled)[:, None] + np.zeros(TOPICS)
     likely[known] += (1 - corpus.new) * corpus.by_topic[found[known]]
     word_at = np.cumsum(lengths) - lengths + row
     end_at = np.cumsum(size + 1) - 1
     likelihood = np.zeros((int((size + 1).sum()), TOPICS))
-    likelihood[end_at] = (1 - corpus.new) * corpus.ends_by_topic + corpus.new / (corpus.tokens + 1)
-    return corpus.bucket[x], place, real, word_at, end_at, likely.take(which, axis=0), likelihood, (hashes, found[which], known[which])
+    likelihood[end_at] = (1 - corpus.new) * corpus.ends_by_topic + corpus.new * new_end
+    return corpus.bucket[x], place, real, word_at, end_at, likely.take(which, axis=0), likelihood, (hashes, found[which], known[which], spelled[which])
 
 
 def _trained(documents: DataFrame, file, corpus) -> Attention:
@@ -500,7 +531,7 @@ def text_scores(documents: DataFrame, vocabulary_path: str | None = None, id_col
                 starts, ends, first = texts.words(NOT_SPACE)
                 count, size = len(texts), np.diff(first)
                 row = np.repeat(np.arange(count), size)
-                x, place, real, word_at, end_at, likely, likelihood, (hashes, found, known) = _next_words(texts, (starts, ends), row, encoder, shared)
+                x, place, real, word_at, end_at, likely, likelihood, (hashes, found, known, spelled) = _next_words(texts, (starts, ends), row, encoder, shared)
                 # The last row takes what windows predict beyond their document.
                 topic = np.zeros((len(likelihood) + 1, TOPICS), np.float32)
                 place = np.where(real, place, len(likelihood))
@@ -514,7 +545,7 @@ def text_scores(documents: DataFrame, vocabulary_path: str | None = None, id_col
                 # Words that are not listed wait for their counts, with their spelling and the topics expected there.
                 others = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=count))])
                 waiting = pa.StructArray.from_arrays(
-                    [pa.array(hashes[~known].view(np.int64)), pa.array(likely[~known, 0]), *map(pa.array, np.ascontiguousarray(topic[word_at[~known]].T))],
+                    [pa.array(hashes[~known].view(np.int64)), pa.array(spelled[~known] / np.log(10)), *map(pa.array, np.ascontiguousarray(topic[word_at[~known]].T))],
                     names=["key", "spelled", *EXPECTED],
                 )
                 yield pa.RecordBatch.from_arrays(
@@ -533,7 +564,8 @@ def text_scores(documents: DataFrame, vocabulary_path: str | None = None, id_col
     seen = sum(F.col(p) * F.col(t) * float((1 - gathered.new) / n) for p, t, n in zip(EXPECTED, TIMES, gathered.topic_tokens, strict=True))
     others = scored.select("_row", F.inline("others")).join(counts, "key", "left").groupBy("_row").agg(
         F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total))).alias("rest"),
-        F.sum(F.log10(F.col("spelled") + F.coalesce(seen, F.lit(0.0)))).alias("rest_score"),
+        # The spelling of a long word can be too unlikely for a double, but not its log.
+        F.sum(F.when(seen > 0, F.log10(F.pow(F.lit(10.0), "spelled") + seen)).otherwise(F.col("spelled"))).alias("rest_score"),
     )
     return scored.drop("others").join(others, "_row", "left").select(
         id_col, "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),

@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -117,3 +118,26 @@ def test_unlisted_words_score_by_their_counts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "LISTED_WORDS", 20)
     short = scores()
     assert all(math.isclose(whole[i], short[i], rel_tol=1e-5) for i in whole)
+
+
+def test_chances_of_all_next_words_add_up_to_one(spark):
+    # Words of the training texts go on in many ways: each of their beginnings is a possible word too.
+    pick = random.Random(9)
+    word = lambda: ",".join(pick.choice("abé") for _ in range(pick.randrange(1, 7)))
+    docs = spark.createDataFrame([(i, " ".join(word() for _ in range(40))) for i in range(60)], "doc_id long, text string")
+    file = language_model.vocabulary(spark, None)
+    share = spark.sparkContext.broadcast
+    corpus = language_model._gather(language_model._word_counts(docs, share(language_model._topics(docs))), file)[0]
+    every = [",".join(letters) for n in range(1, 8) for letters in product("abéÉ", repeat=n)]
+    texts = next(text_slices(pa.array([" ".join(every)]), 1 << 30))
+    starts, ends, _ = texts.words(language_model.NOT_SPACE)
+    encoder = language_model.WordIds(file.value)
+    assert 0.5 < np.exp(corpus.spelling(texts, starts, ends, encoder)).sum() <= 1  # the rest is for other and longer words
+    likely, likelihood = language_model._next_words(texts, (starts, ends), np.zeros(len(starts), np.int64), encoder, corpus)[5:7]
+    total = likely.sum(0) + likelihood[-1]
+    assert (total > 0.9).all() and (total <= 1 + 1e-9).all()
+
+
+def test_very_long_words_have_a_score(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "x" * 5000), (3, "É" * 4000 + " a"), (4, "　\x00")], "doc_id long, text string")
+    assert all(math.isfinite(r.score) and r.score < 0 for r in language_model.text_scores(docs).collect())
