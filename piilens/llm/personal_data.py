@@ -121,6 +121,17 @@ def labelled_windows(text: str, spans: list[tuple[int, int, int]], pick: np.rand
         yield np.pad(x[part], pad), np.pad(tags[part], pad)
 
 
+def drawn(texts: DataFrame, most: int, longest: int, seed: int) -> DataFrame:
+    """At most ``most`` different rows with a text of at most ``longest`` characters, drawn by a hash of the text.
+
+    The hashes are ranked first, so that only the rows drawn leave their tasks.
+    """
+    draw = F.xxhash64("text", F.lit(seed))
+    fit = texts.where(F.length("text").between(1, longest))
+    last = fit.select(draw.alias("draw")).distinct().orderBy("draw").limit(most).agg(F.max("draw")).first()[0]
+    return fit.where(draw <= F.lit(last)).distinct().orderBy(draw, "text").limit(most)
+
+
 def fit_tagger(labelled: DataFrame, corpus: DataFrame | None = None, most_texts: int = 1000, longest: int = 20_000, seed: int = 7) -> C.Tagger:
     """A tagger trained on texts with labelled spans.
 
@@ -132,11 +143,11 @@ def fit_tagger(labelled: DataFrame, corpus: DataFrame | None = None, most_texts:
     """
     pick, windows = np.random.default_rng(seed), []
     number = {kind.label: i for i, kind in enumerate(KINDS)}
-    drawn = lambda texts: texts.where(F.length("text").between(1, longest)).orderBy(F.xxhash64("text", F.lit(seed)), "text").limit(most_texts)
-    for text, spans in drawn(labelled.select("text", "spans")).collect():
+    draw = lambda texts: drawn(texts, most_texts, longest, seed).collect()
+    for text, spans in draw(labelled.select("text", "spans")):
         known = {(number[s["label"]], s["start"], s["end"]) for s in spans or () if s["label"] in number and s["start"] < s["end"]}
         windows += labelled_windows(text, sorted(known), pick)
-    for (text,) in drawn(corpus.select("text").where(F.col("text").rlike(TOLD.pattern))).collect() if corpus is not None else ():
+    for (text,) in draw(corpus.select("text").where(F.col("text").rlike(TOLD.pattern))) if corpus is not None else ():
         windows += labelled_windows(text, [(i, *span) for i, kind in enumerate(KINDS) for span in kind.find(text)], pick)
     if not windows:  # nothing to learn: everything is outside
         windows = [(np.zeros(TRAINED, np.uint8), np.zeros(TRAINED, np.uint8))]
