@@ -25,10 +25,12 @@ def tagger(spark):
     pick = random.Random(3)
     number = lambda: f"({pick.randrange(100, 999)}) {pick.randrange(1000, 9999)}-{pick.randrange(1000, 9999)}"
     rows = []
-    for i in range(250):
-        before, phone = " ".join(pick.choices(["call", "me", "on", "or", "visit", "us"], k=i % 9)) + " ", number()
+    words = ["call", "me", "on", "or", "visit", "us", "please", "write", "to", "order", "from", "10.1.2.3", "77"]
+    some = lambda: " ".join(pick.choices(words, k=pick.randrange(1, 9)))
+    for i in range(500):
+        before, phone = f"{some()} ", number()
         spans = [("PHONE_NUMBER", len(before), len(before) + len(phone)), ("PERSON", 0, 2), ("PHONE_NUMBER", 3, 3)]
-        rows.append((f"{before}{phone} order {pick.randrange(10**5)} from ann", spans if i % 25 else None))
+        rows.append((f"{before}{phone} {some()} {pick.randrange(10**5)} {some()}", spans if i % 25 else None))
     labelled = spark.createDataFrame(rows, "text string, spans array<struct<label:string,start:int,end:int>>")
     return personal_data.fit_tagger(labelled.where("spans is not null"), spark.createDataFrame(corpus(), DOCUMENTS))
 
