@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from piilens.session import ship_package
+from piilens.session import materialize, ship_package
 
 QUERY_BLOCK, VECTOR_BLOCK = 1024, 8192
 LEAF, CHILDREN = 64, 24
+#: Shares of the vector blocks for each core; with several, few blocks seldom meet in one task.
+SHARES = 4
 
 
 class CoverTree:
@@ -59,11 +61,18 @@ class CoverTree:
         return number
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number rows; in floating point while that is exact."""
-    if a.size and b.size and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2**53:
-        return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
-    return a @ b.T
+def _exact_in_floats(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether inner products of whole-number rows are exact in floating point, where they are much faster."""
+    return bool(a.size and b.size and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2**53)
+
+
+def _bounds(queries: CoverTree, vectors: CoverTree) -> np.ndarray:
+    """The largest inner product that centres and covering radii allow between each two nodes."""
+    a, b = np.array(queries.centres), np.array(vectors.centres)
+    reach, its_reach = np.array(queries.radii)[:, None], np.array(vectors.radii)
+    norm, its_norm = np.sqrt((a**2).sum(1))[:, None], np.sqrt((b**2).sum(1))
+    most = a @ b.T + norm * its_reach + reach * its_norm + reach * its_reach
+    return most + 1e-9 * (norm + reach) * (its_norm + its_reach) + 1
 
 
 class Best:
@@ -76,29 +85,35 @@ class Best:
 
     def search(self, ids: np.ndarray, points: np.ndarray, tree: CoverTree) -> None:
         mine = self.tree
-        norm = lambda t: np.sqrt((np.array(t.centres) ** 2).sum(1))
-        own_norm, its_norm = norm(mine), norm(tree)
-
-        def bound(q: int, v: int) -> float:
-            most = mine.centres[q] @ tree.centres[v] + own_norm[q] * tree.radii[v] + its_norm[v] * mine.radii[q] + mine.radii[q] * tree.radii[v]
-            return float(most + 1e-9 * abs(most) + 1)
-
-        queue = [(-bound(0, 0), 0, 0)]
+        most = _bounds(mine, tree).tolist()
+        own = self.points
+        if _exact_in_floats(own, points):
+            own, points = own.astype(np.float64), points.astype(np.float64)
+        queue = [(-most[0][0], 0, 0)]
         while queue:
-            most, q, v = heapq.heappop(queue)
-            if -most < self.scores[mine.members[q], -1].min():
+            bound, q, v = heapq.heappop(queue)
+            worst = self.scores[mine.members[q], -1].min()
+            if -bound < worst:
                 continue
             if not mine.children[q] and not tree.children[v]:
-                self._merge(mine.members[q], ids[tree.members[v]], points[tree.members[v]])
-            elif tree.children[v] and (not mine.children[q] or tree.radii[v] >= mine.radii[q]):
-                for child in tree.children[v]:
-                    heapq.heappush(queue, (-bound(q, child), q, child))
+                self._merge(mine.members[q], ids[tree.members[v]], own[mine.members[q]] @ points[tree.members[v]].T)
+                continue
+            if tree.children[v] and (not mine.children[q] or tree.radii[v] >= mine.radii[q]):
+                pairs = [(q, child) for child in tree.children[v]]
             else:
-                for child in mine.children[q]:
-                    heapq.heappush(queue, (-bound(child, v), child, v))
-
-    def _merge(self, queries: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
-        scores = _products(self.points[queries], points)
+                pairs = [(child, v) for child in mine.children[q]]
+            for pair in pairs:
+                bound = most[pair[0]][pair[1]]
+                if bound >= worst:
+                    heapq.heappush(queue, (-bound, *pair))
+
+    def _merge(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores of some queries with some vectors."""
+        better = scores >= self.scores[queries, -1:]
+        if not better.any():
+            return
+        rows, columns = better.any(1), better.any(0)
+        queries, ids, scores = queries[rows], ids[columns], scores[rows][:, columns].astype(np.int64)
         own = self.ids[queries][:, None] == ids[None, :]
         scores[own] = np.iinfo(np.int64).min
         scores = np.concatenate([self.scores[queries], scores], 1)
@@ -109,17 +124,22 @@ class Best:
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Rows ``(id, vector)`` as blocks of equal dimension; rows with nulls or non-finite numbers are left out."""
+    """Rows ``(id, vector)`` as numbered blocks of equal dimension; rows with nulls or non-finite numbers are left out."""
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         held: dict[int, list] = {}
+        number = TaskContext.get().partitionId()  # blocks of one task, and first blocks of all, get different numbers
 
         def out(width: int) -> pa.RecordBatch:
+            nonlocal number
             rows = held.pop(width)
+            number += 1
             ids = np.array([r[0] for r in rows], np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array([width]), pa.array([ids.tobytes()]), pa.array([np.array([r[1] for r in rows], np.int64).tobytes()])],
-                names=["width", "ids", "points"],
+                [pa.array([number]), pa.array([width]), pa.array([ids.tobytes()]), pa.array([np.array([r[1] for r in rows], np.int64).tobytes()])],
+                names=["number", "width", "ids", "points"],
             )
 
         for batch in batches:
@@ -135,7 +155,7 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
         for width in list(held):
             yield out(width)
 
-    return vectors.mapInArrow(block, "width long, ids binary, points binary")
+    return vectors.mapInArrow(block, "number long, width long, ids binary, points binary")
 
 
 def nearest(
@@ -153,10 +173,14 @@ def nearest(
     """
     ship_package(vectors.sparkSession)
     scaled = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.transform(vector_col, lambda x: x.cast("double") * scale).alias("vector"))
-    asked = _blocks(scaled(queries).groupBy("id").agg(F.min("vector").alias("vector")), QUERY_BLOCK)
-    against = _blocks(scaled(vectors), VECTOR_BLOCK)
-    # Every block of queries meets every block of vectors: few, large rows.
-    pairs = asked.toDF("width", "query_ids", "query_points").crossJoin(against.withColumnRenamed("width", "_width")).where("width = _width").drop("_width")
+    asked = _blocks(scaled(queries).groupBy("id").agg(F.min("vector").alias("vector")), QUERY_BLOCK).drop("number")
+    # Blocks are stored, since a task that runs again could cut them differently.
+    asked, against = materialize(asked.toDF("width", "query_ids", "query_points")), materialize(_blocks(scaled(vectors), VECTOR_BLOCK))
+    # Vector blocks are dealt out evenly; each share of them meets every block of queries.
+    shares = SHARES * vectors.sparkSession.sparkContext.defaultParallelism
+    against = against.withColumn("share", F.pmod("number", F.lit(shares))).drop("number").repartition(shares, "width", "share")
+    asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long")))).repartition(shares, "width", "share")
+    pairs = asked.join(against, ["width", "share"]).drop("share")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best, block, trees = None, None, {}
