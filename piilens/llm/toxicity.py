@@ -28,8 +28,7 @@ from piilens.session import ship_package
 #: Labelled rows used for fitting; more than this adds time on the driver, not accuracy.
 LABELLED_ROWS = 8000
 FOLDS = 5
-#: A word is an input if its log-likelihood ratio with the category is this high; at most WORDS of them.
-LEAST_RATIO = 25.0
+#: Words that may be inputs of one category.
 WORDS = 400
 
 
@@ -103,10 +102,12 @@ def fit_chain(word_lists: list[np.ndarray], labels: dict[str, np.ndarray]) -> Ch
     rows = np.repeat(np.arange(size), counts)
     distinct, place = np.unique(np.concatenate([*word_lists, np.zeros(0, np.uint64)]), return_inverse=True)
     with_word = np.bincount(place, minlength=len(distinct))
+    # Among n unrelated words, about one reaches a ratio of 2 log n by chance: the more words, the higher the bar.
+    least = 2 * np.log(max(len(distinct), 2))
     chosen: set[int] = set()
     for y in labels.values():
         ratio = _ratio(with_word, np.bincount(place, y[rows], len(distinct)), max(size, 1), int(y.sum()))
-        chosen |= {int(i) for i in np.argsort(-ratio, kind="stable")[:WORDS] if ratio[i] >= LEAST_RATIO}
+        chosen |= {int(i) for i in np.argsort(-ratio, kind="stable")[:WORDS] if ratio[i] >= least}
     kept = np.array(sorted(chosen), np.int64)
     column = np.full(len(distinct), -1)
     column[kept] = np.arange(len(kept))
