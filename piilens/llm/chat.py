@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piilens.llm.token_counts import byte_encoding
+from piilens.llm.token_counts import byte_encoding, encoded
 from piilens.session import ship_package
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -124,7 +125,7 @@ def chat_sequences(conversations: DataFrame, most_tokens: int = 65536, ranks_pat
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = chat_encoding(ranks.value).encode_ordinary
+        encode = partial(encoded, chat_encoding(ranks.value))
         number = TaskContext.get().partitionId() << 33
         open_one = _Sequence()
         for batch in batches:

@@ -269,12 +269,12 @@ def without_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col:
     of several texts with one id, only those go that are near copies. Rows
     without an id stay.
     """
-    rows = documents.where(F.col(id_col).isNotNull()).withColumn("_key", F.xxhash64(id_col, text_col))
-    found = near_copies(rows.select("_key", text_col), id_col="_key", text_col=text_col, **options)
-    linked = materialize(found.where("_key != group_id").select("_key", "group_id").distinct())
+    rows = documents.where(F.col(id_col).isNotNull()).select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key"))
+    found = near_copies(rows.select("key", F.col("row")[text_col].alias("text")), id_col="key", text_col="text", **options)
+    linked = materialize(found.where("key != group_id").select("key", "group_id").distinct())
     members = linked.union(linked.select("group_id", "group_id").distinct())
     # Groups differ in size, so the first of each is found by an aggregate and the others by their own keys.
-    first = rows.select("_key", F.col(id_col).alias("_id")).join(members, "_key").groupBy("group_id").agg(F.min(F.struct("_id", "_key")).alias("first"))
-    extra = members.select("_key").join(first.select("first._key"), "_key", "left_anti")
-    kept = rows.dropDuplicates(["_key"]).join(extra, "_key", "left_anti").select(*documents.columns)
+    first = rows.select("key", F.col("row")[id_col].alias("id")).join(members, "key").groupBy("group_id").agg(F.min(F.struct("id", "key")).alias("first"))
+    extra = members.select("key").join(first.select("first.key"), "key", "left_anti")
+    kept = rows.dropDuplicates(["key"]).join(extra, "key", "left_anti").select("row.*")
     return kept.unionByName(documents.where(F.col(id_col).isNull()))

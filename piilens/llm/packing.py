@@ -24,7 +24,7 @@ from piilens.llm.text import runs, text_slices
 from piilens.session import materialize, ship_package
 
 #: Pieces of one length that one task ranks, about.
-RANKED_TOGETHER = 200_000
+RANKED_TOGETHER = 50_000
 
 
 def token_pieces(
@@ -35,7 +35,8 @@ def token_pieces(
 
     ``ids_crc32`` is the checksum of a piece's ids as little-endian 32-bit
     numbers; ``keep_ids`` adds the ids themselves. A null or empty text is the
-    end id alone.
+    end id alone. The vocabulary's control tokens written out in a text get
+    their own ids.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -46,7 +47,7 @@ def token_pieces(
         fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(file.value)
+        words = WordIds(file.value, control=True)
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 ids, counts = words.encode(texts)
@@ -113,7 +114,8 @@ def pack(pieces: DataFrame, length: int = 4096, order: tuple[str, ...] = ("doc_i
     """Add ``sequence_id`` and ``offset`` to pieces, each at most ``length`` long.
 
     Every piece gets one place; the pieces of a sequence follow each other
-    without gaps from offset 0. An empty table gives an empty result.
+    without gaps from offset 0. An empty table gives an empty result. Other
+    columns stay, whatever their names.
     """
     spark = pieces.sparkSession
     ship_package(spark)
@@ -122,12 +124,13 @@ def pack(pieces: DataFrame, length: int = 4096, order: tuple[str, ...] = ("doc_i
     slots = spark.sparkContext.broadcast(_slots(shortest_pack_first(histogram, length)))
     parts = 1 + max(histogram.values(), default=0) // RANKED_TOGETHER
     # A common length is ranked in parts; each part goes on from where the one before ended.
-    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
-    before = dealt.groupBy("length", "_part").agg(F.count("*").alias("_n")).withColumn(
-        "_before", F.sum("_n").over(Window.partitionBy("length").orderBy("_part")) - F.col("_n")
+    part = F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int").alias("part")
+    before = pieces.select("length", part).groupBy("length", "part").agg(F.count("*").alias("n")).withColumn(
+        "before", F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     )
-    ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy(*order)) - 1)
-    ranked = ranked.join(before.drop("_n"), ["length", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
+    dealt = pieces.select(F.struct("*").alias("piece"), "length", part)
+    place_in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy(*(F.col("piece")[c] for c in order))) - 1
+    ranked = dealt.withColumn("rank", place_in_part).join(before.drop("n"), ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(sizes, ranks):
@@ -139,4 +142,4 @@ def pack(pieces: DataFrame, length: int = 4096, order: tuple[str, ...] = ("doc_i
         at = np.searchsorted(key, asked, side="right") - 1
         return pd.DataFrame({"sequence_id": table["sequence"][at] + ranks.to_numpy() - table["rank"][at], "offset": table["offset"][at]})
 
-    return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    return ranked.withColumn("place", place("length", "rank")).select("piece.*", "place.sequence_id", "place.offset")

@@ -146,10 +146,10 @@ def without_secrets(
     """
     content = documents.select(text_col).where(F.col(text_col).isNotNull())
     found = secret_findings(content.select(F.lit(0).alias("_row"), text_col), rules=rules, id_col="_row", text_col=text_col)
-    found = found.where(F.size("spans") > 0).groupBy("blob").agg(F.first("spans").alias("_spans")).withColumnRenamed("blob", "_blob")
-    text = F.col(text_col)
+    found = found.where(F.size("spans") > 0).groupBy("blob").agg(F.first("spans").alias("spans"))
+    text = F.col("row")[text_col]
     pieces = F.aggregate(
-        "_spans",
+        "spans",
         F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
         lambda acc, s: F.when(
             s["start"] >= acc["at"],
@@ -157,5 +157,6 @@ def without_secrets(
         ).otherwise(F.struct(acc["out"].alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))),
         lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))),
     )
-    joined = documents.withColumn("_blob", F.sha2(text_col, 256)).join(found, "_blob", "left")
-    return joined.select(*(F.when(F.col("_spans").isNull(), text).otherwise(pieces).alias(c) if c == text_col else F.col(c) for c in documents.columns))
+    joined = documents.select(F.struct("*").alias("row"), F.sha2(text_col, 256).alias("blob")).join(found, "blob", "left")
+    masked = F.when(F.col("spans").isNull(), text).otherwise(pieces)
+    return joined.select(*((masked if c == text_col else F.col("row")[c]).alias(c) for c in documents.columns))

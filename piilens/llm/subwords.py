@@ -44,12 +44,20 @@ def _byte_letters() -> dict[str, int]:
 
 
 class WordIds:
-    """Encodes words and keeps the ids of those seen before."""
+    """Encodes words and keeps the ids of those seen before.
 
-    def __init__(self, file: bytes):
+    With ``control``, the vocabulary's control tokens written out in a text get
+    their own ids, as they do in the ``tokenizers`` library by default; without
+    it they are ordinary text.
+    """
+
+    def __init__(self, file: bytes, control: bool = False):
         letters = _byte_letters()
         ranks = {}
-        vocab = json.loads(file)["model"]["vocab"]
+        parsed = json.loads(file)
+        vocab = parsed["model"]["vocab"]
+        self._control = {t["content"]: t["id"] for t in parsed["added_tokens"]} if control else {}
+        self._controls = regex.compile("(" + "|".join(map(regex.escape, self._control)) + ")") if self._control else None
         for token, number in vocab.items():
             body = token.removesuffix(WORD_END)
             if all(c in letters for c in body):
@@ -72,6 +80,11 @@ class WordIds:
         self._ids = np.zeros(0, np.int32)
 
     def word(self, text: str) -> list[int]:
+        if self._controls and self._controls.search(text):
+            return [i for part in self._controls.split(text) for i in ([self._control[part]] if part in self._control else self._plain(part))]
+        return self._plain(text)
+
+    def _plain(self, text: str) -> list[int]:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
         text = text.replace("Σ", "σ").lower()  # letter by letter: no special form at the end of a word

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from piilens.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LINE_END = 0x0A
+#: White space this long is encoded by itself: the encoder's search for its end overflows on a million characters.
+LONG_SPACE = regex.compile(r"(?<!\p{White_Space})\p{White_Space}{10000,}+")
 
 RESULT = (
     "n_tokens long, n_crossing long, field_tokens array<long>, "
@@ -41,6 +44,18 @@ def byte_encoding(ranks_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encoded(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text of any kind and length; control strings in it are ordinary text."""
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # The last character of white space goes with the word after it, the others are one piece.
+        end = space.end() - (space.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : space.start()])
+        ids += encoding._core_bpe.encode_single_piece(text[space.start() : end].encode())
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def joined_spans(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> tuple[np.ndarray, int]:
     """Tokens of each section, and how many tokens cross a boundary; both lists tile the same text."""
     starts = np.concatenate([[0], token_ends[:-1]])
@@ -86,7 +101,7 @@ def section_tokens(
                 totals, crossing, by_field, out = [], [], [], {"field": [], "start": [], "end": [], "tokens": [], "n": [0]}
                 for row, text in enumerate(batch.column(1).slice(texts.first, len(texts)).to_pylist()):
                     at, to = texts.offsets[row], texts.offsets[row + 1]
-                    ends = np.cumsum(sizes[np.array(encoding.encode_ordinary(text), np.int64)])
+                    ends = np.cumsum(sizes[np.array(encoded(encoding, text), np.int64)])
                     field_ends = np.cumsum(spans[texts.first + row] + 1)
                     field_ends[-1] = to - at
                     lines = np.flatnonzero(texts.data[at:to] == LINE_END) + 1

@@ -17,7 +17,6 @@ ODD = ["İstanbul ΑΣ ΣΑΣ. straße's DON'T", "a b　c é x \x0b\x0c\x85 <|en
 
 def test_packed_pieces_are_the_documents(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    library.encode_special_tokens = True
     rows = [r for r in corpus()[:18]] + [(100 + i, t, None, None, None) for i, t in enumerate(ODD)]
     got = packing.pack(packing.token_pieces(spark.createDataFrame(rows, DOCUMENTS), length=512, keep_ids=True), length=512).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
