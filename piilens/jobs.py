@@ -8,6 +8,8 @@ are mounted as ``local.crm_silver``, the scan's configuration tables as
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -525,12 +527,22 @@ def _known_names(spark: SparkSession) -> DataFrame:
 
 
 def _trained_tagger(tickets: DataFrame):
-    """A named-entity model trained on tickets and the names stored for them."""
-    from piilens.plans.training import train_tagger
+    """A named-entity model trained on tickets and the names stored for them.
+
+    Each model is kept as a table named for the content that it has learned
+    from; the same tickets and names are learned once.
+    """
+    from piilens.plans import training
 
+    spark = tickets.sparkSession
     raw = {entity: label for label, entity in ner.LABEL_TO_ENTITY.items()}
-    names = _known_names(tickets.sparkSession).withColumn("label", ner.label_to_entity(F.col("entity_type"), raw))
-    return train_tagger(tickets, names, "ticket_id", "body")
+    names = _known_names(spark).withColumn("label", ner.label_to_entity(F.col("entity_type"), raw))
+    content = tickets.select(F.xxhash64("ticket_id", "body").alias("row")).unionAll(names.select(F.xxhash64("ticket_id", "label", "start", "end")))
+    read = content.agg(F.sum(F.col("row").cast("decimal(20,0)")), F.count("*")).first()
+    table = report_table("tagger_" + hashlib.sha256(repr(tuple(read)).encode()).hexdigest()[:16])
+    if not spark.catalog.tableExists(table):
+        P.save_table(training.model_table(spark, training.train_tagger(tickets, names, "ticket_id", "body")), table)
+    return training.stored_model(spark.table(table))
 
 
 def ner_train_tagger(spark: SparkSession, folder: str) -> DataFrame:

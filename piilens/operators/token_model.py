@@ -1,10 +1,12 @@
-"""A trained named-entity tagger: each token is judged by its neighbourhood.
+"""A trained named-entity tagger: tokens are judged by their neighbourhoods, and tagged as whole sequences.
 
 A text is cut into tokens: runs of letters, runs of digits, and single other
 characters, Chinese, Japanese and Korean ones included. A linear model over the
 tokens around each one gives the chance of every tag: outside (``O``), or the
-beginning (``B``) or inside (``I``) of a name. Training, scoring and tests share
-the features defined here; :mod:`piilens.plans.training` fits the weights.
+beginning (``B``) or inside (``I``) of a name. Learned scores for each move from
+one tag to the next then decide between whole sequences of tags. Training,
+scoring and tests share the features defined here;
+:mod:`piilens.plans.training` fits the weights.
 """
 
 from __future__ import annotations
@@ -15,7 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from piilens.operators.tag_chain import best_tags, chances
+
 REACH = 3
+#: Tokens tagged at once, about; bounds the memory of a batch of long texts.
+TOGETHER = 200_000
 OUTSIDE = "O"
 #: Between the tokens of a neighbourhood; never part of a token, since it is white space.
 SEPARATOR = "\x1f"
@@ -81,12 +87,13 @@ def tags_of(found: Sequence[tuple[str, int, int]], names: Iterable[tuple[str, in
 
 @dataclass(frozen=True)
 class TokenModel:
-    """Weights of each feature for each tag; also the picklable factory of its own tagger."""
+    """Weights of each feature for each tag, and scores of moves between tags; also the picklable factory of its own tagger."""
 
     key: str
     tags: tuple[str, ...]
     vocabulary: tuple[str, ...]
     weights: np.ndarray  # one row per feature, and a last one for the intercept
+    moves: np.ndarray  # one row per earlier tag, and a last one for the start of a text
 
     def __call__(self) -> TokenTagger:
         return TokenTagger(self)
@@ -96,34 +103,44 @@ class TokenTagger:
     """Names in texts as ``(label, start, end, confidence)``; names of one text do not overlap."""
 
     def __init__(self, model: TokenModel) -> None:
-        self.tags = model.tags
+        self.tags, self.weights, self.moves = model.tags, model.weights, model.moves
         self.place = {name: i for i, name in enumerate(model.vocabulary)}
-        self.weights = model.weights
 
-    def chances(self, neighbourhood: str) -> tuple[str, float]:
-        """The most likely tag of a token and its chance."""
-        known = [self.place[f] for f in features(neighbourhood) if f in self.place]
-        score = self.weights[[*known, -1]].sum(0)
-        best = int(score.argmax())
-        return self.tags[best], float(1 / np.exp(score - score[best]).sum())
+    def scores(self, found: Sequence[Sequence[tuple[str, int, int]]]) -> np.ndarray:
+        """The log of each tag's chance by the neighbourhood alone, for the tokens of all texts end to end."""
+        judged: dict[str, int] = {}  # equal neighbourhoods are judged once
+        which = [judged.setdefault(near, len(judged)) for own in found for near in neighbourhoods([w for w, _, _ in own])]
+        score = np.zeros((len(judged), len(self.tags)))
+        for i, near in enumerate(judged):
+            score[i] = self.weights[[*(self.place[f] for f in features(near) if f in self.place), -1]].sum(0)
+        score -= score.max(1, keepdims=True)
+        score -= np.log(np.exp(score).sum(1, keepdims=True))
+        return score[np.array(which, np.int64)]
 
     def __call__(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, float]]]:
-        judged: dict[str, tuple[str, float]] = {}  # equal neighbourhoods of a batch are judged once
-        return [self._tag(text, judged) for text in texts]
-
-    def _tag(self, text: str, judged: dict[str, tuple[str, float]]) -> list[tuple[str, int, int, float]]:
-        found, names = tokens(text), []
-        inside = None
-        for (_, start, end), near in zip(found, neighbourhoods([w for w, _, _ in found]), strict=True):
-            if near not in judged:
-                judged[near] = self.chances(near)
-            tag, chance = judged[near]
-            if tag == OUTSIDE:
-                inside = None
-            elif tag[0] == "I" and inside == tag[2:]:
-                label, begin, _, least = names[-1]
-                names[-1] = (label, begin, end, min(least, chance))
-            else:
-                inside = tag[2:]
-                names.append((inside, start, end, chance))
-        return names
+        names, found, size = [], [], 0
+        for text in texts:
+            found.append(tokens(text))
+            size += len(found[-1])
+            if size >= TOGETHER:
+                names += self._names(found)
+                found, size = [], 0
+        return names + self._names(found)
+
+    def _names(self, found: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int, int, float]]]:
+        lengths = np.array([len(own) for own in found], np.int64)
+        scores = self.scores(found)
+        best = best_tags(scores, lengths, self.moves)
+        sure = np.minimum(chances(scores, lengths, self.moves)[0][np.arange(len(best)), best], 1).tolist()
+        tags, out, at = [self.tags[i] for i in best.tolist()], [], 0
+        for own in found:
+            names: list[tuple[str, int, int, float]] = []
+            for (_, start, end), tag, chance in zip(own, tags[at : at + len(own)], sure[at : at + len(own)], strict=True):
+                if tag[0] == "B":
+                    names.append((tag[2:], start, end, chance))
+                elif tag[0] == "I":
+                    label, begin, _, least = names[-1]
+                    names[-1] = (label, begin, end, min(least, chance))
+            out.append(names)
+            at += len(own)
+        return out

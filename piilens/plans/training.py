@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -13,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from piilens.operators.tag_chain import NEVER, chances, seen_moves, well_formed
 from piilens.operators.token_model import OUTSIDE, TokenModel, features, neighbourhoods, tags_of, tokens
 from piilens.session import materialize, ship_package
 
 #: Features that the model keeps, the most frequent first: the bound on what reaches the driver.
 KEPT_FEATURES = 50_000
 INTERCEPT = ""
+#: Begins the names of rows that hold moves in a stored model; no feature begins so.
+MOVE = "move:"
+#: Most passes over the texts to learn the moves, and the log chance of a tag that the judging model has never seen.
+PASSES, UNKNOWN_TAG = 12, -12.0
 
 
 def _labelled_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -40,18 +46,32 @@ def train_tagger(texts: DataFrame, names: DataFrame, id_col: str, text_col: str,
     """Fit a :class:`TokenModel` on all ``texts`` and the ``names`` (id, label, start, end) in them.
 
     Tokens with equal neighbourhoods and tags are counted where they lie and
-    train as one weighted row, so repeated phrases cost no more than one. Null
-    texts teach nothing; without any name the model finds none.
+    train as one weighted row, so repeated phrases cost no more than one. Moves
+    between tags are learned on a fifth of the texts, judged by a model of the
+    other four fifths: a model is surer of texts that it has seen, and would
+    leave nothing for the moves to mend. Null texts teach nothing; without any
+    name the model finds none.
     """
     spark = texts.sparkSession
     ship_package(spark)
     known = names.groupBy(id_col).agg(F.collect_set(F.struct("label", "start", "end")).alias("names"))
     rows = texts.where(F.col(text_col).isNotNull()).join(known, id_col, "left").select(F.col(text_col).alias("text"), "names")
+    rows = materialize(rows)
+    apart = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    model = _token_weights(rows, kept_features)
+    if len(model.tags) < 2:
+        return model
+    # A new key, since workers keep taggers by the keys of their models.
+    return replace(model, key=uuid.uuid4().hex, moves=_learned_moves(rows.where(apart), _token_weights(rows.where(~apart), kept_features), model.tags))
+
+
+def _token_weights(rows: DataFrame, kept_features: int) -> TokenModel:
+    """Fit the weights of the features; every well-formed move is equally good."""
     labelled = rows.mapInPandas(_labelled_tokens, "near string, tag string").groupBy("near", "tag").agg(F.count("*").cast("double").alias("weight"))
     labelled = materialize(labelled.select("tag", "weight", _features("near").alias("features")))
     tags = sorted(r["tag"] for r in labelled.select("tag").distinct().collect())
     if len(tags) < 2:
-        return TokenModel(uuid.uuid4().hex, (OUTSIDE,), (), np.zeros((1, 1)))
+        return TokenModel(uuid.uuid4().hex, (OUTSIDE,), (), np.zeros((1, 1)), well_formed((OUTSIDE,)))
     counter = CountVectorizer(inputCol="features", outputCol="vector", vocabSize=kept_features, minDF=2.0, binary=True).fit(labelled)
     number = F.array_position(F.array(*map(F.lit, tags)), F.col("tag")) - 1
     points = materialize(counter.transform(labelled).select(number.cast("double").alias("label"), "weight", "vector"))
@@ -59,19 +79,71 @@ def train_tagger(texts: DataFrame, names: DataFrame, id_col: str, text_col: str,
         featuresCol="vector", weightCol="weight", family="multinomial", maxIter=40, regParam=1e-5, standardization=False
     ).fit(points)
     weights = np.vstack([fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()])
-    return TokenModel(uuid.uuid4().hex, tuple(tags), tuple(counter.vocabulary), weights)
+    return TokenModel(uuid.uuid4().hex, tuple(tags), tuple(counter.vocabulary), weights, well_formed(tags))
+
+
+def _learned_moves(rows: DataFrame, judge: TokenModel, tags: tuple[str, ...]) -> np.ndarray:
+    """Scores under which each move is expected as often as it is seen, which makes the known tags most likely.
+
+    Each pass over the texts is a Spark job that returns one number per move.
+    """
+    model = rows.sparkSession.sparkContext.broadcast(judge)
+    place = {tag: i for i, tag in enumerate(tags)}
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tagger = model.value()
+        for batch in batches:
+            found = [tokens(text) for text in batch["text"]]
+            known = [tags_of(own, [(n["label"], n["start"], n["end"]) for n in (names if names is not None else [])]) for own, names in zip(found, batch["names"], strict=True)]
+            scores = np.full((sum(map(len, found)), len(tags)), UNKNOWN_TAG)
+            scores[:, [place[tag] for tag in tagger.tags]] = tagger.scores(found)
+            yield pd.DataFrame({
+                "lengths": [np.array([len(own) for own in found], np.int64).tobytes()],
+                "tags": [np.array([place[tag] for own in known for tag in own], np.int64).tobytes()], "scores": [scores.tobytes()],
+            })
+
+    held = materialize(rows.mapInPandas(judged, "lengths binary, tags binary, scores binary"))
+    moves = well_formed(tags)
+    for _ in range(PASSES):
+
+        def compare(batches: Iterator[pd.DataFrame], moves=moves) -> Iterator[pd.DataFrame]:
+            seen, expected = np.zeros(moves.shape), np.zeros(moves.shape)
+            for batch in batches:
+                for lengths, known, scores in zip(batch["lengths"], batch["tags"], batch["scores"], strict=True):
+                    lengths = np.frombuffer(lengths, np.int64)
+                    seen += seen_moves(np.frombuffer(known, np.int64), lengths, len(tags))
+                    expected += chances(np.frombuffer(scores).reshape(-1, len(tags)), lengths, moves)[1]
+            yield pd.DataFrame({"move": np.arange(moves.size), "seen": seen.ravel(), "expected": expected.ravel()})
+
+        sums = held.mapInPandas(compare, "move long, seen double, expected double").groupBy("move").agg(F.sum("seen").alias("seen"), F.sum("expected").alias("expected"))
+        sums = sums.toPandas().sort_values("move")
+        if sums.empty:
+            break
+        change = np.log((sums["seen"].to_numpy() + 0.5) / (sums["expected"].to_numpy() + 0.5)).reshape(moves.shape)
+        moves = np.where(moves > NEVER / 2, moves + change, moves)
+        if np.abs(change).max() < 0.05:
+            break
+    return moves
 
 
 def model_table(spark: SparkSession, model: TokenModel) -> DataFrame:
     """The model as rows ``feature, tags, weights``, to be stored as a table."""
-    rows = [(name, list(model.tags), w) for name, w in zip([*model.vocabulary, INTERCEPT], model.weights.tolist(), strict=True)]
+    names = [*model.vocabulary, INTERCEPT, *(MOVE + tag for tag in model.tags), MOVE]
+    rows = [(name, list(model.tags), w) for name, w in zip(names, [*model.weights.tolist(), *model.moves.tolist()], strict=True)]
     return spark.createDataFrame(rows, "feature string, tags array<string>, weights array<double>")
 
 
 def stored_model(table: DataFrame) -> TokenModel:
-    """The model that :func:`model_table` wrote; its size is bounded by the features kept in training."""
-    rows = sorted(table.collect(), key=lambda r: (r["feature"] == INTERCEPT, r["feature"]))
-    return TokenModel(uuid.uuid4().hex, tuple(rows[0]["tags"]), tuple(r["feature"] for r in rows[:-1]), np.array([r["weights"] for r in rows]))
+    """The model that :func:`model_table` wrote; its size is bounded by the features kept in training.
+
+    In tables without moves, every well-formed one is equally good.
+    """
+    rows = {r["feature"]: r for r in table.collect()}
+    tags = tuple(rows[INTERCEPT]["tags"])
+    vocabulary = sorted(name for name in rows if name != INTERCEPT and not name.startswith(MOVE))
+    weights = lambda names: np.array([rows[name]["weights"] for name in names])
+    moves = weights([*(MOVE + tag for tag in tags), MOVE]) if MOVE in rows else well_formed(tags)
+    return TokenModel(uuid.uuid4().hex, tags, tuple(vocabulary), weights([*vocabulary, INTERCEPT]), moves)
 
 
 def tagger_quality(found: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:

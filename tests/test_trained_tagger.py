@@ -65,6 +65,14 @@ def test_held_out_tickets_are_tagged_well(spark, sf001):
     assert spark.table(jobs.report_table("ticket_tagger_quality")).count() == 3
 
 
+def test_same_tickets_are_learned_once(spark, sf0001, monkeypatch):
+    tickets = jobs._tickets(spark, sf0001)
+    first = jobs._trained_tagger(tickets)
+    monkeypatch.setattr(training, "train_tagger", None)
+    again = jobs._trained_tagger(tickets.repartition(3))
+    assert again.tags == first.tags and (again.weights == first.weights).all() and (again.moves == first.moves).all()
+
+
 def test_value_spans_count_cells_and_commonest_texts_rank(spark):
     # Made-up addresses for the test.
     values = ["a@x.test b@x.test a@x.test", "a@x.test", "a@x.test", "c@x.test", None, " ", "😀 b@x.test"]
