@@ -3,7 +3,9 @@
 Toxic documents go, one document of each group of near copies stays, documents
 that hold test passages go, secrets are masked, and what is left is packed.
 Each stage takes what the one before has written and returns documents with
-their columns; the last returns the packed pieces.
+their columns; the last returns the packed pieces with their token ids. A run's
+stages stay in the checkpoint folder, so that each can be looked at; whoever
+owns that folder empties it.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack(token_pieces(docs))
+    return pack(token_pieces(docs, keep_ids=True))
 
 
 STAGES = [
