@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 
 from piilens.llm.subwords import WordIds, vocabulary
 from piilens.llm.text import runs, text_slices
-from piilens.session import materialize, ship_package
+from piilens.session import scratch_path, ship_package
 
 #: Pieces of one length that one task ranks, about.
-RANKED_TOGETHER = 50_000
+RANKED_TOGETHER = 10_000
 
 
 def token_pieces(
@@ -119,7 +119,10 @@ def pack(pieces: DataFrame, length: int = 4096, order: tuple[str, ...] = ("doc_i
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    pieces = materialize(pieces)
+    # Stored as compressed columns, since pieces may carry their ids.
+    path = scratch_path(spark, "pieces")
+    pieces.write.parquet(path)
+    pieces = spark.read.parquet(path)
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = spark.sparkContext.broadcast(_slots(shortest_pack_first(histogram, length)))
     parts = 1 + max(histogram.values(), default=0) // RANKED_TOGETHER
