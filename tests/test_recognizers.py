@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from piilens.functions.checks import base58check
+from piilens.functions.spans import MARK
 from piilens.operators import detectors as D
+from piilens.plans.spans import detector_spans
 
 CASES = [
     (D.EMAIL, ["ann@example.com", "  Ann@Example.COM  "], ["ann@example"]),
@@ -128,3 +130,18 @@ def test_card_numbers_beside_other_numbers(spark):
     for r in df.select("v", D.CREDIT_CARD.matches(F.col("v")).alias("m"), D.CREDIT_CARD.spans(F.col("v")).alias("s")).collect():
         assert r["m"] == cases[r["v"]] == [s["text"] for s in r["s"]], r["v"]
         assert all(r["v"][s["start"] : s["end"]] == s["text"] for s in r["s"])
+
+
+def test_spans_of_a_text_are_searched_for_once(spark):
+    texts = spark.createDataFrame([(1, "from 192.0.2.17"), (2, "nothing"), (3, None)], "id long, text string")
+    spans = detector_spans(texts, ["id"], "text", [D.IP_ADDRESS])
+    plan = spans._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+    assert [tuple(r) for r in spans.collect()] == [(1, "IP_ADDRESS", 5, 15, 0.6, "192.0.2.17")]
+
+
+def test_texts_are_cut_at_matches_whatever_they_hold(spark):
+    text = f"\U0001F600 192.0.2.1{MARK} and 192.0.2.22 {MARK}"
+    for value in [text, text.replace(MARK, ";")]:
+        row = spark.createDataFrame([(value,)], "text string").select(D.IP_ADDRESS.spans(F.col("text")).alias("s")).first()
+        assert [(s["start"], s["end"], s["text"]) for s in row["s"]] == [(2, 11, "192.0.2.1"), (17, 27, "192.0.2.22")]
