@@ -35,6 +35,14 @@ def read_stream(
     return reader.parquet(path)
 
 
+def table_path(folder: str, table: str) -> str:
+    """The table ``<folder>/<table>.parquet`` as a stream's source, whether it is one file or a folder of files.
+
+    A stream reads a plain path as a folder only; a pattern may name either.
+    """
+    return f"{folder.rstrip('/')}/{{{table}}}.parquet"
+
+
 def running_aggregates(
     rows: DataFrame,
     ref: TableRef,
@@ -114,14 +122,13 @@ def pii_profile_stream(spark: SparkSession, folder: str, checkpoint: str | None
     ref = TableRef(jobs.CATALOG, jobs.CRM_SCHEMA, "web_requests", "spark_catalog")
     return profile_stream(
         spark,
-        folder,
+        table_path(folder, "web_requests"),
         schema,
         ref,
         jobs.full_recognizers(spark),
         jobs.report_table("web_requests_live_profile"),
         checkpoint or scratch_path(spark, "stream-profile"),
         key_cols=["request_id"],
-        file_glob="web_requests.parquet",
     )
 
 

@@ -13,7 +13,7 @@ from piilens.plans import batches as B
 from piilens.plans import profiles as P
 from piilens.plans.spans import detector_spans
 from piilens.sources.catalog import TableRef
-from piilens.streaming import findings_stream, profile_stream
+from piilens.streaming import findings_stream, pii_profile_stream, profile_stream
 
 from helpers import rows_of
 
@@ -113,3 +113,17 @@ def test_profile_stream_restart_counts_each_row_once(spark, sf0001, scratch):
     got = profile_stream(spark, src + "/*", requests.schema, ref, recs, "piilens_test.live2", ck, key_cols=["request_id"])
     want = P.profile(jobs.C.melt_strings(requests.dropDuplicates(["request_id"]), ref), recs)
     assert rows_of(got) == rows_of(want)
+
+
+def _tables_as_folders(spark, sf0001, scratch, table):
+    """The small tables again, ``table`` and its configuration as folders of several files."""
+    for name in [table, "deny_terms", "ner_terms"]:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for name in {*jobs.CRM_TABLES, *jobs.CONFIG_TABLES} - {table, "deny_terms", "ner_terms"}:
+        os.symlink(f"{sf0001}/{name}.parquet", f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_request_stream_reads_a_table_of_several_files(spark, sf0001, scratch):
+    expected = rows_of(pii_profile_stream(spark, sf0001))
+    assert expected and rows_of(pii_profile_stream(spark, _tables_as_folders(spark, sf0001, scratch, "web_requests"))) == expected
