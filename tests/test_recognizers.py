@@ -145,3 +145,9 @@ def test_texts_are_cut_at_matches_whatever_they_hold(spark):
     for value in [text, text.replace(MARK, ";")]:
         row = spark.createDataFrame([(value,)], "text string").select(D.IP_ADDRESS.spans(F.col("text")).alias("s")).first()
         assert [(s["start"], s["end"], s["text"]) for s in row["s"]] == [(2, 11, "192.0.2.1"), (17, 27, "192.0.2.22")]
+
+
+def test_shortest_matches_are_long_enough_to_be_searched_for(spark):
+    for rec, text in [(D.PHONE, "91234567"), (D.CREDIT_CARD, "4222222222222"), (D.DATE_TIME, "1 Jan 2024"), (D.MEDICAL_LICENSE, "AB1234563")]:
+        row = spark.createDataFrame([(text,)], "text string").select(rec.present(F.col("text")), F.size(rec.spans(F.col("text")))).first()
+        assert tuple(row) == (True, 1) and len(text) == rec.shortest
