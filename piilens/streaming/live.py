@@ -173,7 +173,7 @@ def ticket_detections_stream(spark: SparkSession, folder: str, findings: str | N
     base = scratch_path(spark, "ticket-findings")
     return findings_stream(
         spark,
-        folder,
+        table_path(folder, "service_tickets"),
         schema,
         ["ticket_id"],
         "body",
@@ -181,5 +181,4 @@ def ticket_detections_stream(spark: SparkSession, folder: str, findings: str | N
         factory,
         findings or f"{base}/findings",
         checkpoint or f"{base}/checkpoint",
-        file_glob="service_tickets.parquet",
     )

@@ -13,7 +13,7 @@ from piilens.plans import batches as B
 from piilens.plans import profiles as P
 from piilens.plans.spans import detector_spans
 from piilens.sources.catalog import TableRef
-from piilens.streaming import findings_stream, pii_profile_stream, profile_stream
+from piilens.streaming import findings_stream, pii_profile_stream, profile_stream, ticket_detections_stream
 
 from helpers import rows_of
 
@@ -127,3 +127,8 @@ def _tables_as_folders(spark, sf0001, scratch, table):
 def test_request_stream_reads_a_table_of_several_files(spark, sf0001, scratch):
     expected = rows_of(pii_profile_stream(spark, sf0001))
     assert expected and rows_of(pii_profile_stream(spark, _tables_as_folders(spark, sf0001, scratch, "web_requests"))) == expected
+
+
+def test_ticket_stream_reads_a_table_of_several_files(spark, sf0001, scratch):
+    expected = rows_of(ticket_detections_stream(spark, sf0001))
+    assert expected and rows_of(ticket_detections_stream(spark, _tables_as_folders(spark, sf0001, scratch, "service_tickets"))) == expected
