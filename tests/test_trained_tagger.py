@@ -93,6 +93,15 @@ def test_compared_taggers_count_each_span_once(spark):
     assert got == {("m", "PERSON", 1, 0, 1, 1.0, 0.5), ("m", "LOCATION", 0, 1, 0, 0.0, None)}
 
 
+def test_compared_texts_are_not_broadcast(spark, sf0001, capsys):
+    report = jobs.tagger_comparison(spark, sf0001)
+    report.explain()
+    report.collect()
+    report.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_full_rule_scan_never_exceeds_search(spark, odd):
     key = lambda rows: Counter({(r["table_name"], r["column_name"], r["rule_name"]): r["match_count"] for r in rows.collect()})
     full, search = key(jobs.rule_scan_full(spark, odd)), key(jobs.rule_scan(spark, odd))
