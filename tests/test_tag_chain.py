@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 
-from piilens.operators.tag_chain import best_tags, chances, seen_moves, well_formed
+from piilens.operators.tag_chain import STRETCH, best_tags, chances, fit_moves, seen_moves, well_formed
 
 TAGS = ("B-LOC", "B-PER", "I-LOC", "I-PER", "O")
 
@@ -46,3 +46,15 @@ def test_no_texts_have_no_tags():
     for lengths in (np.zeros(0, np.int64), np.zeros(3, np.int64)):
         assert best_tags(none, lengths, moves).tolist() == [] and not chances(none, lengths, moves)[1].any()
         assert not seen_moves(np.zeros(0, np.int64), lengths, 5).any()
+
+
+def test_moves_of_one_long_text_are_expected_as_often_as_seen():
+    random = np.random.default_rng(5)
+    onward, known = np.array([0.1, 0.6]), [0]  # the chance of the second tag after each tag
+    for draw in random.random(40 * STRETCH + 7):
+        known.append(int(draw < onward[known[-1]]))
+    known, length = np.array(known), np.array([len(known)])
+    heard = np.where(random.random(len(known)) < 0.9, known, 1 - known)
+    scores = np.log(np.where(np.arange(2) == heard[:, None], 0.9, 0.1))
+    moves = fit_moves(scores, length, known, well_formed(("B-A", "O")))
+    assert np.allclose(chances(scores, length, moves)[1], seen_moves(known, length, 2), rtol=0.1, atol=1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from piilens import jobs
 from piilens.operators.detectors import EMAIL, PHONE, TaggedNames
-from piilens.operators.token_model import tags_of, tokens
+from piilens.operators.token_model import FEATURES, end_to_end, feature_keys, feature_name, named_keys, tags_of, tokens
 from piilens.plans import profiles as P
 from piilens.plans import training
 from piilens.plans.comparison import compare_taggers
@@ -54,6 +54,26 @@ def test_model_without_any_name_finds_none(spark):
     assert model()(["Ann Bolt", ""]) == [[], []]
 
 
+def test_training_reads_texts_a_few_times(spark):
+    # Made-up sentences for the test.
+    rows = spark.createDataFrame([(i, f"Customer Ann Bolt called about parcel {i % 7}.") for i in range(60)], "id long, text string")
+    names = spark.createDataFrame([(i, "PER", 9, 17) for i in range(60)], "id long, label string, start int, end int")
+    spark.sparkContext.setJobGroup("training", "training")
+    try:
+        training.train_tagger(rows, names, "id", "text")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("training")) < 30
+
+
+def test_written_out_features_have_the_keys_of_their_tokens():
+    words, at = end_to_end([["Dr", ".", "Ann", ":", "42"], [], ["客", "x"]])
+    assert [words[i] for i in at] == ["Dr", ".", "Ann", ":", "42", "客", "x"]
+    keys = feature_keys(words, at)
+    for i in range(len(FEATURES)):
+        assert (named_keys([feature_name(i, words, place) for place in at]) == keys[i]).all()
+
+
 def test_held_out_tickets_are_tagged_well(spark, sf001):
     spans = jobs.ner_train_tagger(spark, sf001)
     found = {(r["ticket_id"], r["start"], r["end"], r["entity_type"]) for r in spans.collect()}
