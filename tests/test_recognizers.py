@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,17 @@ def test_shortest_matches_are_long_enough_to_be_searched_for(spark):
     for rec, text in [(D.PHONE, "91234567"), (D.CREDIT_CARD, "4222222222222"), (D.DATE_TIME, "1 Jan 2024"), (D.MEDICAL_LICENSE, "AB1234563")]:
         row = spark.createDataFrame([(text,)], "text string").select(rec.present(F.col("text")), F.size(rec.spans(F.col("text")))).first()
         assert tuple(row) == (True, 1) and len(text) == rec.shortest
+
+
+def test_each_detector_searches_a_text_once_for_its_score(spark):
+    texts = spark.createDataFrame([("see http://a.test",), ("nothing",), (None,)], "text string")
+    found = texts.select(D.cell_results(F.col("text"), [D.URL]).alias("r"))
+    assert found._jdf.queryExecution().analyzed().toString().count("://[") == 1
+    assert [[tuple(x) for x in row["r"]] for row in found.collect()] == [[("URL", Decimal("0.60"))], [], []]
+
+
+def test_wallet_numbers_are_computed_once_per_candidate(spark):
+    texts = spark.createDataFrame([("1A1zP1eP5QGefi2DMPTfTL5SLmv7DivfNa",), ("1A1zP1eP5QGefi2DMPTfTL5SLmv7DivfNb",)], "text string")
+    checked = texts.select(base58check(F.col("text")).alias("valid"))
+    assert checked._jdf.queryExecution().analyzed().toString().count("aggregate(") == 1
+    assert [row[0] for row in checked.collect()] == [True, False]
