@@ -103,6 +103,12 @@ def test_value_spans_count_cells_and_commonest_texts_rank(spark):
     assert [(r["text_rank"], r["text"], r["cell_count"], r["text_count"]) for r in top] == [(1, "a@x.test", 3, 3), (2, "b@x.test", 2, 3)]
 
 
+def test_commonest_texts_come_from_one_search(spark):
+    top = commonest_texts(_cells(spark, ["a@x.test", "b@x.test"]), [EMAIL])  # made-up addresses
+    assert "regexp_extract_all(" not in top._jdf.queryExecution().optimizedPlan().toString()
+    assert top.count() == 2
+
+
 def test_compared_taggers_count_each_span_once(spark):
     schema = "id long, label string, start int, end int, score double"
     stored = spark.createDataFrame(
